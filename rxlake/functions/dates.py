@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 # Accepted date spellings in the order they are tried: (whole-text pattern, Spark format).
 # The regular expression pins the exact shape so that surrounding spaces or extra
 # characters never parse, and the format then rejects impossible calendar dates.
+# Month abbreviations are English and matched without regard to case.
 DEFAULT_DATE_FORMATS: tuple[tuple[str, str], ...] = (
     (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
     (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$", "MM/dd/yyyy"),
-    (r"^[0-9]{2}-(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{4}$", "dd-MMM-yyyy"),
+    (r"^[0-9]{2}-(?i:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)-[0-9]{4}$", "dd-MMM-yyyy"),
 )
 
 
@@ -36,5 +37,5 @@ def parse_date_formats(text: Column | str,
                        formats: Sequence[tuple[str, str]] = DEFAULT_DATE_FORMATS) -> Column:
     """The date given by the first format whose shape matches the whole text, else null."""
     t = _col(text)
-    return F.coalesce(*[F.when(t.rlike(shape), F.try_to_date(t, F.lit(fmt)))
+    return F.coalesce(*[F.when(t.rlike(shape), F.try_to_date(t, fmt))
                          for shape, fmt in formats])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rxlake.functions.numbers import ratio, round_ratio_half_up
 from rxlake.operators.joins import bounded_broadcast
 from rxlake.operators.ranking import latest_per_key, top_k
+from rxlake.sources.layers import LayerStore
 from rxlake.tables import Tables
 
 BRONZE_COLUMNS = ["record_id", "patient_id", "claim_id", "claim_date", "drug_code", "icd_code",
@@ -225,6 +226,27 @@ def claims_layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         .alias("data_loss_pct"))
 
 
+def claims_revenue_run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Run the claims flow, saving each layer, and return the drug revenue league table.
+
+    Each layer is written and read back before the next step, so the deduplication
+    shuffle runs once and later layers start from stored tables.  The row-count, orphan
+    and status checks are saved in a quality layer; they report and never block.
+    """
+    t = Tables(spark, folder)
+    store = LayerStore(spark, root, "claims-run")
+    staged = store.save(stage(t.claims_bronze), "bronze", "stg_claims")
+    fact = store.save(latest_versions(staged), "silver", "fact_claims")
+    enriched = store.save(enrich(fact, t.drug_ref, t.icd_ref), "silver", "fact_enriched")
+    paid_rows = store.save(paid_with_totals(paid(enriched)), "silver", "int_claims")
+    store.save(t.claims_bronze.agg(F.count(F.lit(1)).alias("bronze"))
+               .select("bronze", _count(fact).alias("fact")), "quality", "row_counts")
+    store.save(enriched.filter(F.col("drug_name").isNull() | F.col("disease_name").isNull()),
+               "quality", "orphan_lookups")
+    store.save(status_rule_violations(fact), "quality", "status_rule")
+    return store.save(drug_league(paid_rows), "gold", "rpt_claims_kpi")
+
+
 # ---------------------------------------------------------------- DuckDB reference SQL
 
 PAID_LAYERS_SQL = """
@@ -303,3 +325,4 @@ SELECT drug_name, total_claims, total_revenue, avg_revenue,
             AS DECIMAL(5,2)) AS contribution_pct,
        CAST(rank() OVER (ORDER BY total_revenue DESC NULLS LAST) AS INTEGER) AS rank
 FROM per"""
+CLAIMS_REVENUE_RUN_SQL = DRUG_LEAGUE_SQL

@@ -19,6 +19,7 @@ from rxlake.operators.periods import (group_total, growth_vs_previous, rolling_m
                                       running_total)
 from rxlake.operators.quality import (any_negative, duplicate_keys, null_profile,
                                       thin_groups, zscore_outliers)
+from rxlake.sources.layers import LayerStore
 from rxlake.tables import Tables
 
 SALES_COLUMNS = ["patient_id", "drug_name", "trx", "nrx", "cbnrx", "sales_value", "txn_date",
@@ -259,6 +260,33 @@ def sales_monthly_kpis(spark, folder):
     return monthly_kpis(monthly_fact(_cleaned(spark, folder)))
 
 
+def sales_analytics_run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Run the layered sales flow, saving every layer, and return the monthly KPI table.
+
+    Quality tables are written for review and never block the run.  Steps read the saved
+    cleaned and monthly tables rather than recomputing them.
+    """
+    raw = Tables(spark, folder).rx_sales_raw
+    store = LayerStore(spark, root, "sales-run")
+    store.save(daily_totals(raw), "staging", "daily_agg")
+    cleaned = store.save(clean(raw), "staging", "clean_sales")
+    store.save(qc_nulls(cleaned), "quality", "qc_nulls")
+    store.save(qc_duplicates(cleaned), "quality", "qc_duplicates")
+    store.save(qc_negatives(cleaned), "quality", "qc_negatives")
+    store.save(qc_outliers(cleaned), "quality", "qc_outliers")
+    store.save(qc_missing_npi(cleaned), "quality", "qc_missing_npi")
+    store.save(qc_region_coverage(cleaned), "quality", "qc_region_coverage")
+    monthly = store.save(monthly_fact(cleaned), "fact", "monthly_fact")
+    providers = store.save(provider_fact(cleaned), "fact", "provider_fact")
+    rolling = store.save(rolling_metrics(monthly), "intermediate", "rolling_metrics")
+    drugs = store.save(drug_master(cleaned), "master", "drug_mdm")
+    store.save(cleaned.select("region").distinct(), "master", "region_mdm")
+    store.save(cleaned.select("npi").distinct(), "master", "provider_mdm")
+    store.save(business_view(rolling, drugs, providers), "business", "oncology_sales")
+    store.save(portfolio_summary(monthly, drugs), "business", "portfolio_summary")
+    return store.save(monthly_kpis(monthly), "reporting", "kpi_monthly")
+
+
 # ---------------------------------------------------------------- DuckDB reference SQL
 
 CLEANED_SALES_SQL = """
