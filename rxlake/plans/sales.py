@@ -396,3 +396,4 @@ UNION ALL SELECT 'duplicate_keys', (SELECT count(*) FROM (SELECT 1 FROM cleaned
 UNION ALL SELECT 'outlier_rows', (SELECT count(*) FROM outliers)
 UNION ALL SELECT 'thin_regions', (SELECT count(*) FROM (SELECT 1 FROM cleaned
        GROUP BY region HAVING count(*) < 10))"""
+SALES_ANALYTICS_RUN_SQL = SALES_KPI_SQL

@@ -392,13 +392,19 @@ def rx_claims_quality_summary(spark, folder):
     return quality_summary(TherapyFlow.from_folder(spark, folder))
 
 
-def rx_unique_patients_approx(spark, folder, relative_sd: float = 0.01):
-    """Per year, month and drug: exact claims and a HyperLogLog++ distinct-patient estimate."""
+def rx_unique_patients_approx(spark, folder, lg_config_k: int = 14):
+    """Per year, month and drug: exact claims and a distinct-patient estimate.
+
+    Uses mergeable HLL sketches: exact while a group is small (the sketch keeps a list of
+    hashed keys), and about 0.8% relative error at ``lg_config_k=14`` once it is large, with
+    a fixed few kilobytes per group.
+    """
     mapped = TherapyFlow.from_folder(spark, folder).mapped
     return mapped.groupBy(F.year("fill_date").alias("year"), F.month("fill_date").alias("month"),
                           "drug_name").agg(
         F.count(F.lit(1)).alias("claims"),
-        F.approx_count_distinct("patient_id", relative_sd).cast("double").alias("patients_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", lg_config_k))
+        .cast("double").alias("patients_est"))
 
 
 # ---------------------------------------------------------------- DuckDB reference SQL
@@ -559,3 +565,6 @@ SELECT (SELECT count(*) FROM rx_claims_raw) AS raw_rows,
        (SELECT count(*) FROM cleaned c WHERE NOT EXISTS
           (SELECT 1 FROM drug_master d WHERE d.ndc_code = c.drug_ndc)) AS unmapped_claims,
        (SELECT count(*) FROM pd WHERE drug_name IS NOT NULL AND span = 0) AS zero_span_pairs"""
+MONTHLY_CLAIM_COUNTS_SQL = THERAPY_LAYERS_SQL + """
+SELECT drug_name, CAST(date_trunc('month', fill_date) AS DATE) AS month_start, count(*) AS claims
+FROM mapped GROUP BY ALL"""

@@ -71,3 +71,62 @@ def punch_log_append(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").cast("long"), F.col("employee_id").cast("long"),
         F.col("punch_time").cast("timestamp"), F.col("status").cast("string"))
     return append_in_batches(punches, f"{root}/punch_log", "id", PUNCH_TABLE_SCHEMA)
+
+
+# ---------------------------------------------------------------- DuckDB reference SQL
+
+PARSED_START_DATES_SQL = """
+SELECT source_file, line_no, treatment_start,
+  COALESCE(
+    CASE WHEN regexp_full_match(treatment_start, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN try_strptime(treatment_start, '%Y-%m-%d')::DATE END,
+    CASE WHEN regexp_full_match(treatment_start, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+         THEN try_strptime(treatment_start, '%m/%d/%Y')::DATE END,
+    CASE WHEN regexp_full_match(lower(treatment_start),
+                                '[0-9]{2}-(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)-[0-9]{4}')
+         THEN try_strptime(treatment_start, '%d-%b-%Y')::DATE END) AS start_date
+FROM patient_hcp_feed"""
+STAGED_FEED_TEXT_SQL = """
+SELECT patient_id, age, gender, diagnosis_code, diagnosis_desc, treatment_start, drug_name,
+       line_of_therapy, outcome, hcp_id, hcp_name, specialty, affiliation_hospital, location,
+       no_of_patients, avg_lines_treated, years_experience
+FROM patient_hcp_feed"""
+LANDED_SALES_SQL = "SELECT * FROM rx_sales_raw"
+LANDED_CLAIMS_SQL = "SELECT * FROM rx_claims_raw"
+PUNCH_TABLE_SQL = """
+SELECT id, employee_id, punch_time, status FROM punch_log"""
+CONSTRAINT_REPORT_SQL = """
+WITH sales_keys AS (
+  SELECT count(*) AS n, bool_or(patient_id IS NULL OR txn_date IS NULL OR drug_name IS NULL) AS has_null
+  FROM rx_sales_raw GROUP BY patient_id, txn_date, drug_name),
+claim_keys AS (SELECT count(*) AS n, bool_or(claim_id IS NULL) AS has_null
+               FROM rx_claims_raw GROUP BY claim_id),
+drug_keys AS (SELECT count(*) AS n, bool_or(drug_id IS NULL) AS has_null
+              FROM drug_master GROUP BY drug_id),
+ndc_keys AS (SELECT count(*) AS n FROM drug_master WHERE ndc_code IS NOT NULL GROUP BY ndc_code)
+SELECT 'rx_sales_raw' AS table_name, 'not_null(patient_id)' AS rule,
+       (SELECT count(*) FROM rx_sales_raw WHERE patient_id IS NULL) AS violations
+UNION ALL SELECT 'rx_sales_raw', 'not_null(drug_name)',
+       (SELECT count(*) FROM rx_sales_raw WHERE drug_name IS NULL)
+UNION ALL SELECT 'rx_sales_raw', 'not_null(txn_date)',
+       (SELECT count(*) FROM rx_sales_raw WHERE txn_date IS NULL)
+UNION ALL SELECT 'rx_sales_raw', 'primary_key(patient_id,txn_date,drug_name)',
+       (SELECT coalesce(sum(n), 0) FROM sales_keys WHERE has_null OR n > 1)
+UNION ALL SELECT 'rx_sales_raw', 'max_length(patient_id,50)',
+       (SELECT count(*) FROM rx_sales_raw WHERE length(patient_id) > 50)
+UNION ALL SELECT 'rx_sales_raw', 'max_length(drug_name,100)',
+       (SELECT count(*) FROM rx_sales_raw WHERE length(drug_name) > 100)
+UNION ALL SELECT 'rx_sales_raw', 'max_length(npi,20)',
+       (SELECT count(*) FROM rx_sales_raw WHERE length(npi) > 20)
+UNION ALL SELECT 'rx_sales_raw', 'max_length(region,50)',
+       (SELECT count(*) FROM rx_sales_raw WHERE length(region) > 50)
+UNION ALL SELECT 'rx_claims_raw', 'primary_key(claim_id)',
+       (SELECT coalesce(sum(n), 0) FROM claim_keys WHERE has_null OR n > 1)
+UNION ALL SELECT 'rx_claims_raw', 'max_length(drug_ndc,20)',
+       (SELECT count(*) FROM rx_claims_raw WHERE length(drug_ndc) > 20)
+UNION ALL SELECT 'rx_claims_raw', 'max_length(service_code,20)',
+       (SELECT count(*) FROM rx_claims_raw WHERE length(service_code) > 20)
+UNION ALL SELECT 'drug_master', 'primary_key(drug_id)',
+       (SELECT coalesce(sum(n), 0) FROM drug_keys WHERE has_null OR n > 1)
+UNION ALL SELECT 'drug_master', 'unique(ndc_code)',
+       (SELECT coalesce(sum(n), 0) FROM ndc_keys WHERE n > 1)"""

@@ -98,3 +98,11 @@ def claims_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_folder(spark, "claims-upsert")
     return upsert_in_batches(Tables(spark, folder).claims_bronze, f"{root}/claims",
                              f"{root}/_progress")
+
+
+# DuckDB reference SQL: the merged table equals deduplicating the staged rows at once.
+LATEST_CLAIMS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY claim_date DESC, record_id DESC) AS rn
+  FROM claims_bronze WHERE claim_date IS NOT NULL AND quantity IS NOT NULL)
+WHERE rn = 1"""
