@@ -13,14 +13,13 @@ from rxlake.operators.joins import attach_null_safe
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple, columns unchanged.
 
-    Written as an aggregate (``max_by`` over the whole row) rather than a ranked window,
-    so each task keeps one candidate per key before the shuffle: a key holding a large
-    share of the rows is reduced map-side instead of landing whole in one task.
+    A ranked window filtered to rank 1.  Spark plans it with a partial group limit before
+    the shuffle (``WindowGroupLimit``), so each task forwards at most one row per key and a
+    key holding a large share of the rows is reduced map-side, not in one task.
     """
-    cols = df.columns
-    row = F.struct(*[F.col(c) for c in cols])
-    best = F.max_by(row, F.struct(*order)).alias("__best")
-    return df.groupBy(*keys).agg(best).select([F.col(f"__best.{c}").alias(c) for c in cols])
+    w = Window.partitionBy(*keys).orderBy(*[o.desc() for o in order])
+    return (df.withColumn("__rank", F.row_number().over(w))
+            .filter(F.col("__rank") == 1).drop("__rank"))
 
 
 def nth_highest_distinct(df: DataFrame, group: str, value: str, n: int) -> DataFrame:
