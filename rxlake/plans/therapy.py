@@ -1,12 +1,12 @@
 """Patient therapy: clean claims, name drugs, mark new starts, and compute adherence,
 persistence, switching and the monthly and weekly KPI tables.
 
-Patient-level values (first fill, supply over span, first competitor fill) are window
-aggregates that all share one exchange on ``patient_id``: the (patient, drug) windows are
-satisfied by the patient partitioning, and per-group distinct-patient counts are formed
-as a two-stage aggregate (group + patient, then group) on that same partitioning, so the
-detail claims are shuffled once.  Low-cardinality groupings (month, drug, state) use
-partial aggregation before their small shuffle.
+Patient-level values (first claim, supply over span, first competitor fill) come from one
+grouped aggregate per patient and drug, partially aggregated before its shuffle, and reach
+the claim rows through a single null-safe join; no window ever holds all of one patient's
+claims.  Distinct-patient rates are two-stage aggregates (group and patient, then group),
+and low-cardinality groupings (month, drug, state) aggregate map-side before their small
+shuffle.
 """
 
 from __future__ import annotations
@@ -52,61 +52,86 @@ def map_drugs(cleaned: DataFrame, drug_master: DataFrame) -> DataFrame:
                                                           "brand_name")
 
 
-def _first_fill_order() -> list[Column]:
-    return [F.col("fill_date").asc_nulls_first(), F.col("claim_id").asc_nulls_first(),
-            F.col("created_at").asc_nulls_first(), F.col("provider_id").asc_nulls_first(),
-            F.col("payer_id").asc_nulls_first(), F.col("quantity").asc_nulls_first(),
-            F.col("days_supply").asc_nulls_first(), F.col("cost").asc_nulls_first()]
+_FIRST_KEYS = ["fill_date", "claim_id", "created_at"]
+_TIE_KEYS = ["provider_id", "payer_id", "quantity", "days_supply", "cost", "drug_ndc",
+             "service_code", "brand_name"]
 
 
-def mark_new_starts(mapped: DataFrame) -> DataFrame:
-    """claim_type New for each patient and drug's first claim, else Refill.
+def _first_key() -> Column:
+    """Order of claims within a patient and drug: fill_date, claim_id, created_at
+    ascending, nulls first (a false null flag sorts before true)."""
+    parts = []
+    for c in _FIRST_KEYS:
+        parts += [F.col(c).isNotNull().alias(f"{c}_known"), F.col(c).alias(c)]
+    return F.struct(*parts)
 
-    First means by fill_date, claim_id, created_at ascending with nulls first; the other
-    columns only make the pick among exact repeats deterministic.
+
+def patient_drug_values(mapped: DataFrame, competitors: Sequence[str] = DEFAULT_COMPETITORS,
+                        min_days: int = PERSISTENCE_DAYS) -> DataFrame:
+    """One row per patient and drug (null drug is a group) with everything the claim rows
+    need: the first claim's order key, first and last fill, claims, supply, pdc,
+    persistence, and the patient's first competitor fill.
+
+    Grouped aggregates with partial aggregation before each shuffle, so a patient with
+    very many claims is reduced map-side; the competitor step runs on these per-drug rows.
     """
-    w = Window.partitionBy("patient_id", "drug_name").orderBy(*_first_fill_order())
-    # Partition by patient alone: the (patient, drug) windows here and the patient-level
-    # windows and aggregates downstream then all reuse this one exchange.
-    return mapped.repartition("patient_id").withColumn(
-        "claim_type", F.when(F.row_number().over(w) == 1, "New").otherwise("Refill"))
+    per = mapped.groupBy("patient_id", "drug_name").agg(
+        F.min(_first_key()).alias("__first"),
+        F.min("fill_date").alias("first_fill_date"), F.max("fill_date").alias("last_fill_date"),
+        F.count(F.lit(1)).alias("claims"), F.sum("days_supply").alias("total_days_supply"))
+    competitor = (per.filter(F.col("drug_name").isin(list(competitors)))
+                  .groupBy("patient_id").agg(F.min("first_fill_date").alias("first_competitor_fill")))
+    span = F.datediff("last_fill_date", "first_fill_date")
+    return per.join(competitor, "patient_id", "left").withColumns({
+        "pdc": F.try_divide(F.col("total_days_supply").cast("double"), span.cast("double")),
+        "persistent_flag": F.when(span >= min_days, 1).otherwise(0)})
 
 
-def with_patient_values(fact: DataFrame, target: str = DEFAULT_TARGET,
-                        competitors: Sequence[str] = DEFAULT_COMPETITORS,
-                        min_days: int = PERSISTENCE_DAYS) -> DataFrame:
-    """Claim rows with their patient-drug pdc and persistence and the switch flag.
+def claims_with_values(mapped: DataFrame, target: str = DEFAULT_TARGET,
+                       competitors: Sequence[str] = DEFAULT_COMPETITORS,
+                       min_days: int = PERSISTENCE_DAYS) -> DataFrame:
+    """Claim rows with claim_type (New for each patient and drug's first claim, else
+    Refill), the pair's pdc and persistence, and switched for target-drug claims (a
+    competitor fill strictly before this claim's fill date).
 
-    pdc = all-time days supplied / days from first to last fill (null for a zero or null
-    span); persistent when that span is at least ``min_days``; switched (target rows only)
-    when the patient has a competitor fill strictly before this claim's fill date.
+    The claims meet the per-pair values in one null-safe join, where adaptive execution
+    can split a hot key on the claim side.  Only rows tied with their pair's first key
+    (one per pair, more for exact repeats) pass through the small window that picks one
+    New among them.
     """
-    patient = Window.partitionBy("patient_id")
-    pair = Window.partitionBy("patient_id", "drug_name")
-    first_competitor = F.min(F.when(F.col("drug_name").isin(list(competitors)),
-                                     F.col("fill_date"))).over(patient)
-    span = F.datediff(F.max("fill_date").over(pair), F.min("fill_date").over(pair))
-    return fact.withColumns({
-        "__first_competitor": first_competitor,
-        "__span": span,
-        "pdc": F.try_divide(F.sum("days_supply").over(pair).cast("double"),
-                            span.cast("double")),
-    }).withColumns({
-        "persistent": F.when(F.col("__span") >= min_days, 1).otherwise(0),
+    values = patient_drug_values(mapped, competitors, min_days).select(
+        F.col("patient_id").alias("__p"), F.col("drug_name").alias("__d"), "__first", "pdc",
+        F.col("persistent_flag").alias("persistent"), "first_competitor_fill")
+    joined = mapped.join(values, (mapped["patient_id"] == values["__p"])
+                         & mapped["drug_name"].eqNullSafe(values["__d"]), "left")
+    joined = joined.drop("__p", "__d").withColumns({
+        "__candidate": _first_key() == F.col("__first"),
         "switched": F.when(F.col("drug_name") == target,
-                           F.when(F.col("fill_date") > F.col("__first_competitor"), 1)
-                           .otherwise(0)),
-    })
+                           F.when(F.col("fill_date") > F.col("first_competitor_fill"), 1)
+                           .otherwise(0))})
+    tie = Window.partitionBy("patient_id", "drug_name", *_FIRST_KEYS).orderBy(
+        *[F.col(c).asc_nulls_first() for c in _TIE_KEYS])
+    firsts = joined.filter(F.col("__candidate")).withColumn(
+        "claim_type", F.when(F.row_number().over(tie) == 1, "New").otherwise("Refill"))
+    others = joined.filter(~F.col("__candidate")).withColumn("claim_type", F.lit("Refill"))
+    return firsts.unionByName(others).drop("__candidate", "__first", "first_competitor_fill")
 
 
 class TherapyFlow:
     """The lazy therapy layers over given raw claims and drug master."""
 
-    def __init__(self, raw: DataFrame, drug_master: DataFrame):
+    def __init__(self, raw: DataFrame, drug_master: DataFrame,
+                 target: str = DEFAULT_TARGET,
+                 competitors: Sequence[str] = DEFAULT_COMPETITORS):
         self.raw = raw
         self.cleaned = clean_claims(raw)
         self.mapped = map_drugs(self.cleaned, drug_master)
-        self.fact = mark_new_starts(self.mapped)
+        self.target, self.competitors = target, competitors
+
+    @property
+    def fact(self) -> DataFrame:
+        """Fact claims: mapped claims with claim_type and the patient-level values."""
+        return claims_with_values(self.mapped, self.target, self.competitors)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "TherapyFlow":
@@ -122,37 +147,27 @@ def patient_summary(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_claims"), F.sum("quantity").alias("total_quantity"))
 
 
-def patient_drug_stats(fact: DataFrame, min_days: int = PERSISTENCE_DAYS) -> DataFrame:
-    """patient_id, drug_name, first/last fill, claims, supply, span, pdc, persistent_flag."""
-    g = fact.groupBy("patient_id", "drug_name").agg(
-        F.min("fill_date").alias("first_fill_date"), F.max("fill_date").alias("last_fill_date"),
-        F.count(F.lit(1)).alias("claims"), F.sum("days_supply").alias("total_days_supply"))
-    span = F.datediff("last_fill_date", "first_fill_date")
-    return g.withColumns({
-        "pdc": F.try_divide(F.col("total_days_supply").cast("double"), span.cast("double")),
-        "persistent_flag": F.when(span >= min_days, 1).otherwise(0)})
+def patient_drug_stats(mapped: DataFrame, min_days: int = PERSISTENCE_DAYS) -> DataFrame:
+    """patient_id, drug_name, first/last fill, claims, supply, pdc, persistent_flag."""
+    return patient_drug_values(mapped, min_days=min_days).drop("__first", "first_competitor_fill")
 
 
-def switch_flags(fact: DataFrame, target: str = DEFAULT_TARGET,
-                 competitors: Sequence[str] = DEFAULT_COMPETITORS) -> DataFrame:
+def switch_flags(fact: DataFrame, target: str = DEFAULT_TARGET) -> DataFrame:
     """One row per target claim: switched = 1 after an earlier competitor fill, else 0."""
-    return (with_patient_values(fact, target, competitors)
-            .filter(F.col("drug_name") == target)
+    return (fact.filter(F.col("drug_name") == target)
             .select("claim_id", "patient_id", "drug_name", "switched"))
 
 
-def patient_drug_summary(fact: DataFrame, target: str = DEFAULT_TARGET,
+def patient_drug_summary(mapped: DataFrame, target: str = DEFAULT_TARGET,
                          competitors: Sequence[str] = DEFAULT_COMPETITORS,
                          min_days: int = PERSISTENCE_DAYS) -> DataFrame:
     """One row per patient and named drug with span, supply, pdc, persistence and switch."""
-    first_comp = (fact.filter(F.col("drug_name").isin(list(competitors)))
-                  .groupBy("patient_id").agg(F.min("fill_date").alias("__first_competitor")))
-    stats = patient_drug_stats(fact.filter(F.col("drug_name").isNotNull()), min_days)
-    return stats.join(first_comp, "patient_id", "left").select(
+    values = patient_drug_values(mapped, competitors, min_days)
+    return values.filter(F.col("drug_name").isNotNull()).select(
         "patient_id", "drug_name", "first_fill_date", "last_fill_date", "claims",
         "total_days_supply", "pdc", "persistent_flag",
         F.when(F.col("drug_name") == target,
-               F.when(F.col("__first_competitor") < F.col("last_fill_date"), 1).otherwise(0))
+               F.when(F.col("first_competitor_fill") < F.col("last_fill_date"), 1).otherwise(0))
         .alias("switched"))
 
 
@@ -226,8 +241,7 @@ class TherapyKpis:
         self.geography, self.payers, self.providers = geography, payers, providers
 
     def _monthly_rows(self) -> DataFrame:
-        rows = with_state(self.flow.fact, self.geography)
-        return with_patient_values(rows, self.target, self.competitors).withColumns({
+        return with_state(self.flow.fact, self.geography).withColumns({
             "year": F.year("fill_date"), "month": F.month("fill_date")})
 
     def _monthly_rollup(self) -> DataFrame:
@@ -247,7 +261,7 @@ class TherapyKpis:
 
     def payer_mix(self) -> DataFrame:
         payers = bounded_broadcast(self.payers.select("payer_id", "payer_type"))
-        rows = (with_state(self.flow.fact, self.geography).join(payers, "payer_id", "left")
+        rows = (with_state(self.flow.mapped, self.geography).join(payers, "payer_id", "left")
                 .withColumns({"year": F.year("fill_date"), "month": F.month("fill_date")}))
 
         def share(kind: str) -> Column:
@@ -260,7 +274,7 @@ class TherapyKpis:
             share("Medicaid").alias("payer_medicaid_pct"))
 
     def trends(self) -> DataFrame:
-        rows = with_state(self.flow.fact, self.geography).withColumns(
+        rows = with_state(self.flow.mapped, self.geography).withColumns(
             {"year": F.year("fill_date"), "month": F.month("fill_date")})
         groups = rows.groupBy(*_MONTH_GROUP).agg(
             F.count_distinct("patient_id").alias("unique_patients"),
@@ -288,7 +302,7 @@ class TherapyKpis:
             ratio(F.col("__providers"), n_providers).alias("provider_adoption_rate"))
 
     def weekly(self) -> DataFrame:
-        rows = with_patient_values(self.flow.fact, self.target, self.competitors).withColumns(
+        rows = self.flow.fact.withColumns(
             {"year": F.year("fill_date"), "week": sunday_week("fill_date")})
         rolled = _patient_rollup(rows, _WEEK_GROUP, self.target).withColumns(
             _outcome_columns(self.target))
@@ -361,7 +375,7 @@ def rx_persistence(spark, folder):
 
 
 def rx_switch_flag(spark, folder):
-    return switch_flags(TherapyFlow.from_folder(spark, folder).mapped)
+    return switch_flags(TherapyFlow.from_folder(spark, folder).fact)
 
 
 def rx_patient_drug_summary(spark, folder):
