@@ -121,7 +121,7 @@ def claims_paid_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return paid_with_totals(ClaimsFlow.from_folder(spark, folder).paid)
 
 
-def claims_drug_league(spark: SparkSession, folder: str) -> DataFrame:
+def claims_drug_kpi(spark: SparkSession, folder: str) -> DataFrame:
     """Drug revenue league table (no layers written)."""
     return drug_league(ClaimsFlow.from_folder(spark, folder).paid)
 

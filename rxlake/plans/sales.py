@@ -269,7 +269,7 @@ def sales_portfolio_summary(spark, folder):
     return portfolio_summary(monthly_fact(cleaned), drug_master(cleaned))
 
 
-def sales_monthly_kpis(spark, folder):
+def sales_kpi_monthly(spark, folder):
     """The monthly KPI table, computed lazily without saving layers."""
     return monthly_kpis(monthly_fact(_cleaned(spark, folder)))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rxlake.functions.dates import month_start, sunday_week
 from rxlake.functions.numbers import ratio
-from rxlake.operators.joins import bounded_broadcast
+from rxlake.operators.joins import attach_null_safe, bounded_broadcast
 from rxlake.tables import Tables
 
 RAW_COLUMNS = ["claim_id", "patient_id", "provider_id", "payer_id", "drug_ndc", "fill_date",
@@ -198,16 +198,25 @@ _MONTH_GROUP = ["year", "month", "drug_name", "state"]
 _WEEK_GROUP = ["year", "week", "drug_name"]
 
 
-def _patient_rollup(rows: DataFrame, group: Sequence[str], target: str) -> DataFrame:
+PAYER_TYPES = ("Commercial", "Medicare", "Medicaid")
+
+
+def _patient_rollup(rows: DataFrame, group: Sequence[str], target: str,
+                    payer_counts: bool = False) -> DataFrame:
     """Two-stage distinct-patient counts: per group and patient, then per group."""
-    per_patient = rows.groupBy(*group, "patient_id").agg(
+    payer = [F.count_if(F.col("payer_type") == k).alias(f"__payer_{k}") for k in PAYER_TYPES] \
+        if payer_counts else []
+    per_patient = rows.groupBy(*group, "patient_id").agg(*payer,
         F.count(F.lit(1)).alias("__claims"),
         F.count_if(F.col("claim_type") == "New").alias("__new"),
         F.count_if(F.col("claim_type") == "Refill").alias("__refill"),
         F.sum("pdc").alias("__pdc_sum"), F.count("pdc").alias("__pdc_n"),
         F.max("persistent").alias("__persistent"),
         F.max("switched").alias("__switched"))
+    payer_sums = [F.sum(f"__payer_{k}").alias(f"__payer_{k}") for k in PAYER_TYPES] \
+        if payer_counts else []
     return per_patient.groupBy(*group).agg(
+        *payer_sums,
         F.sum("__claims").alias("total_claims"),
         F.count(F.lit(1)).alias("unique_patients"),
         F.sum("__new").alias("new_patient_starts"),
@@ -273,17 +282,17 @@ class TherapyKpis:
             share("Medicare").alias("payer_medicare_pct"),
             share("Medicaid").alias("payer_medicaid_pct"))
 
-    def trends(self) -> DataFrame:
-        rows = with_state(self.flow.mapped, self.geography).withColumns(
-            {"year": F.year("fill_date"), "month": F.month("fill_date")})
-        groups = rows.groupBy(*_MONTH_GROUP).agg(
-            F.count_distinct("patient_id").alias("unique_patients"),
-            F.count_distinct("provider_id").alias("__providers"))
-        # Rolling claim means per drug over months with claims, all states together.
-        per_drug = (rows.filter(F.col("drug_name").isNotNull() & F.col("year").isNotNull())
-                    .groupBy("drug_name", "year", "month").agg(F.count(F.lit(1)).alias("__n")))
+    def _trend_columns(self, groups: DataFrame, monthly_claims: DataFrame,
+                       providers: DataFrame) -> DataFrame:
+        """Add rolling claim means, patient growth and provider adoption to group rows.
+
+        ``groups`` has one row per month group with ``unique_patients``; ``monthly_claims``
+        one row per drug and month with its claim count ``__n`` (all states); ``providers``
+        one row per group with ``__providers``.  All windows run on these aggregated rows.
+        """
         series = Window.partitionBy("drug_name").orderBy("year", "month")
-        per_drug = per_drug.select(
+        rolling = monthly_claims.filter(F.col("drug_name").isNotNull()
+                                        & F.col("year").isNotNull()).select(
             "drug_name", "year", "month",
             F.avg("__n").over(series.rowsBetween(-2, 0)).alias("r3m_claims_avg"),
             F.avg("__n").over(series.rowsBetween(-5, 0)).alias("r6m_claims_avg"))
@@ -293,13 +302,60 @@ class TherapyKpis:
         year_ago = F.max("unique_patients").over(cell.rangeBetween(-12, -12))
         previous = F.lag("unique_patients").over(cell)
         n_providers = self.providers.select(F.count(F.lit(1))).scalar()
-        return groups.join(per_drug, ["drug_name", "year", "month"], "left").select(
+        return (attach_null_safe(groups, providers, _MONTH_GROUP)
+                .join(rolling, ["drug_name", "year", "month"], "left")
+                .withColumns({
+                    "yoy_patient_growth": F.when(dated, F.try_divide(
+                        (F.col("unique_patients") - year_ago).cast("double"),
+                        year_ago.cast("double"))),
+                    "mom_patient_growth": F.when(dated, F.try_divide(
+                        (F.col("unique_patients") - previous).cast("double"),
+                        previous.cast("double"))),
+                    "provider_adoption_rate": ratio(F.col("__providers"), n_providers)}))
+
+    def _providers(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_MONTH_GROUP).agg(F.count_distinct("provider_id").alias("__providers"))
+
+    def trends(self) -> DataFrame:
+        rows = with_state(self.flow.mapped, self.geography).withColumns(
+            {"year": F.year("fill_date"), "month": F.month("fill_date")})
+        groups = rows.groupBy(*_MONTH_GROUP).agg(
+            F.count_distinct("patient_id").alias("unique_patients"))
+        per_drug = rows.groupBy("drug_name", "year", "month").agg(F.count(F.lit(1)).alias("__n"))
+        return self._trend_columns(groups, per_drug, self._providers(rows)).select(
             *_MONTH_GROUP, "unique_patients", "r3m_claims_avg", "r6m_claims_avg",
-            F.when(dated, F.try_divide((F.col("unique_patients") - year_ago).cast("double"),
-                                       year_ago.cast("double"))).alias("yoy_patient_growth"),
-            F.when(dated, F.try_divide((F.col("unique_patients") - previous).cast("double"),
-                                       previous.cast("double"))).alias("mom_patient_growth"),
-            ratio(F.col("__providers"), n_providers).alias("provider_adoption_rate"))
+            "yoy_patient_growth", "mom_patient_growth", "provider_adoption_rate")
+
+    def monthly(self) -> DataFrame:
+        """All monthly measures per year, month, drug and provider state in one table.
+
+        One two-stage rollup of the claim rows (payer-type counts included) gives the
+        volume, payer and outcome measures; the trend measures are windows over its rows.
+        """
+        payers = bounded_broadcast(self.payers.select("payer_id", "payer_type"))
+        rows = self._monthly_rows().join(payers, "payer_id", "left")
+        rolled = _patient_rollup(rows, _MONTH_GROUP, self.target, payer_counts=True) \
+            .withColumns(_outcome_columns(self.target))
+        per_drug = rolled.groupBy("drug_name", "year", "month").agg(
+            F.sum("total_claims").alias("__n"))
+        # Provider counts need only the mapped claims and their state, not the fact values.
+        located = with_state(self.flow.mapped, self.geography).withColumns(
+            {"year": F.year("fill_date"), "month": F.month("fill_date")})
+        out = self._trend_columns(rolled, per_drug, self._providers(located))
+
+        def share(kind: str):
+            return (F.lit(100.0) * F.col(f"__payer_{kind}") / F.col("total_claims"))
+
+        return out.select(
+            *_MONTH_GROUP, "total_claims", "unique_patients", "new_patient_starts", "refill_rate",
+            "adherence_pdc", "persistence_rate", "discontinuation_rate",
+            ratio("total_claims", "unique_patients").alias("avg_claims_per_patient"),
+            share("Commercial").alias("payer_commercial_pct"),
+            share("Medicare").alias("payer_medicare_pct"),
+            share("Medicaid").alias("payer_medicaid_pct"),
+            F.col("total_claims").alias("state_total_claims"), "r3m_claims_avg",
+            "r6m_claims_avg", "yoy_patient_growth", "mom_patient_growth",
+            "provider_adoption_rate", "switch_rate")
 
     def weekly(self) -> DataFrame:
         rows = self.flow.fact.withColumns(
@@ -398,6 +454,10 @@ def rx_kpi_monthly_trends(spark, folder):
     return _kpis(spark, folder).trends()
 
 
+def rx_kpi_monthly(spark, folder):
+    return _kpis(spark, folder).monthly()
+
+
 def rx_kpi_weekly(spark, folder):
     return _kpis(spark, folder).weekly()
 
@@ -582,3 +642,20 @@ SELECT (SELECT count(*) FROM rx_claims_raw) AS raw_rows,
 MONTHLY_CLAIM_COUNTS_SQL = THERAPY_LAYERS_SQL + """
 SELECT drug_name, CAST(date_trunc('month', fill_date) AS DATE) AS month_start, count(*) AS claims
 FROM mapped GROUP BY ALL"""
+KPI_MONTHLY_SQL = """
+SELECT v.year, v.month, v.drug_name, v.state, v.total_claims, v.unique_patients,
+       v.new_patient_starts, v.refill_rate, o.adherence_pdc, o.persistence_rate,
+       o.discontinuation_rate, v.avg_claims_per_patient, p.payer_commercial_pct,
+       p.payer_medicare_pct, p.payer_medicaid_pct, v.state_total_claims, t.r3m_claims_avg,
+       t.r6m_claims_avg, t.yoy_patient_growth, t.mom_patient_growth, t.provider_adoption_rate,
+       o.switch_rate
+FROM (""" + KPI_VOLUME_SQL + """) v
+JOIN (""" + KPI_PAYER_MIX_SQL + """) p
+  ON p.year IS NOT DISTINCT FROM v.year AND p.month IS NOT DISTINCT FROM v.month
+ AND p.drug_name IS NOT DISTINCT FROM v.drug_name AND p.state IS NOT DISTINCT FROM v.state
+JOIN (""" + KPI_OUTCOMES_SQL + """) o
+  ON o.year IS NOT DISTINCT FROM v.year AND o.month IS NOT DISTINCT FROM v.month
+ AND o.drug_name IS NOT DISTINCT FROM v.drug_name AND o.state IS NOT DISTINCT FROM v.state
+JOIN (""" + KPI_TRENDS_SQL + """) t
+  ON t.year IS NOT DISTINCT FROM v.year AND t.month IS NOT DISTINCT FROM v.month
+ AND t.drug_name IS NOT DISTINCT FROM v.drug_name AND t.state IS NOT DISTINCT FROM v.state"""

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from rxlake.functions.dates import parse_date_formats
 from rxlake.session import new_run_folder
 from rxlake.sources.incremental import append_in_batches, load_daily_batches
+from rxlake.sources.layers import LayerStore
+from rxlake.sources.refresh import full_refresh
+from rxlake.plans.claims import latest_versions, stage
 from rxlake.sources.landing import (CLAIMS_LANDING, CLAIMS_RULES, DRUG_MASTER_RULES,
                                     SALES_LANDING, SALES_RULES, constraint_report, land,
                                     land_with_log)
@@ -38,6 +41,28 @@ def io_stage_csv(spark: SparkSession, folder: str) -> DataFrame:
     return read_staged_text(spark, dest)
 
 
+def io_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the feed as CSV files, then load them into a table by full refresh, twice.
+
+    The second load replaces the first, so the table holds each staged row once.
+    """
+    feed = Tables(spark, folder).patient_hcp_feed.select(*PATIENT_HCP_FIELDS)
+    root = new_run_folder(spark, "feed-refresh")
+    staged = stage_text_files(feed, f"{root}/staging/patient_hcp")
+    target = f"{root}/warehouse/pharma_patient_hcp"
+    for _ in range(2):
+        table = full_refresh(read_staged_text(spark, staged), target)
+    return table
+
+
+def io_materialize_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the latest claim versions in the silver layer (created if missing), twice."""
+    store = LayerStore(spark, run_name="layers")
+    fact = latest_versions(stage(Tables(spark, folder).claims_bronze))
+    store.save(fact, "silver", "fact_claims")
+    return store.save(fact, "silver", "fact_claims")
+
+
 def io_land_typed(spark: SparkSession, folder: str) -> DataFrame:
     target = f"{new_run_folder(spark, 'sales-landing')}/raw_sales"
     return land(Tables(spark, folder).rx_sales_raw, SALES_LANDING, target)

@@ -33,7 +33,7 @@ def test_monthly_totals_conserve_sales(spark, sf001):
 
 
 def test_market_share_sums_to_one(spark, sf001):
-    kpi = s.sales_monthly_kpis(spark, sf001)
+    kpi = s.sales_kpi_monthly(spark, sf001)
     sums = kpi.groupBy("month", "region").agg(F.sum("market_share").alias("t")) \
         .filter(F.col("t").isNotNull()).collect()
     assert sums and all(abs(r.t - 1.0) < 1e-9 for r in sums)
