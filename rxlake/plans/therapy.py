@@ -2,11 +2,11 @@
 persistence, switching and the monthly and weekly KPI tables.
 
 Patient-level values (first claim, supply over span, first competitor fill) come from one
-grouped aggregate per patient and drug, partially aggregated before its shuffle, and reach
-the claim rows through a single null-safe join; no window ever holds all of one patient's
-claims.  Distinct-patient rates are two-stage aggregates (group and patient, then group),
-and low-cardinality groupings (month, drug, state) aggregate map-side before their small
-shuffle.
+grouped aggregate per patient and drug, partially aggregated before its shuffle; no window
+ever holds all of one patient's claims.  The claim-level fact table meets them through one
+null-safe join.  The KPI tables never join detail claims: claims are reduced to one row per
+group and patient first, and those rows meet the per-pair values, so every shuffle of detail
+rows is preceded by map-side aggregation.
 """
 
 from __future__ import annotations
@@ -53,6 +53,7 @@ def map_drugs(cleaned: DataFrame, drug_master: DataFrame) -> DataFrame:
 
 
 _FIRST_KEYS = ["fill_date", "claim_id", "created_at"]
+_FIRST_KEY_FIELDS = [f for c in _FIRST_KEYS for f in (f"{c}_known", c)]
 _TIE_KEYS = ["provider_id", "payer_id", "quantity", "days_supply", "cost", "drug_ndc",
              "service_code", "brand_name"]
 
@@ -76,7 +77,8 @@ def patient_drug_values(mapped: DataFrame, competitors: Sequence[str] = DEFAULT_
     very many claims is reduced map-side; the competitor step runs on these per-drug rows.
     """
     per = mapped.groupBy("patient_id", "drug_name").agg(
-        F.min(_first_key()).alias("__first"),
+        F.min(F.struct(*[_first_key()[f].alias(f) for f in _FIRST_KEY_FIELDS],
+                       F.col("provider_id").alias("provider_id"))).alias("__first"),
         F.min("fill_date").alias("first_fill_date"), F.max("fill_date").alias("last_fill_date"),
         F.count(F.lit(1)).alias("claims"), F.sum("days_supply").alias("total_days_supply"))
     competitor = (per.filter(F.col("drug_name").isin(list(competitors)))
@@ -105,7 +107,8 @@ def claims_with_values(mapped: DataFrame, target: str = DEFAULT_TARGET,
     joined = mapped.join(values, (mapped["patient_id"] == values["__p"])
                          & mapped["drug_name"].eqNullSafe(values["__d"]), "left")
     joined = joined.drop("__p", "__d").withColumns({
-        "__candidate": _first_key() == F.col("__first"),
+        "__candidate": _first_key() == F.struct(
+            *[F.col("__first")[f].alias(f) for f in _FIRST_KEY_FIELDS]),
         "switched": F.when(F.col("drug_name") == target,
                            F.when(F.col("fill_date") > F.col("first_competitor_fill"), 1)
                            .otherwise(0))})
@@ -201,29 +204,43 @@ _WEEK_GROUP = ["year", "week", "drug_name"]
 PAYER_TYPES = ("Commercial", "Medicare", "Medicaid")
 
 
-def _patient_rollup(rows: DataFrame, group: Sequence[str], target: str,
-                    payer_counts: bool = False) -> DataFrame:
-    """Two-stage distinct-patient counts: per group and patient, then per group."""
+def _patient_rollup(rows: DataFrame, group: Sequence[str], values: DataFrame,
+                    target: str, payer_counts: bool = False) -> DataFrame:
+    """Per-group claim and distinct-patient measures without joining detail claims.
+
+    Claims are first reduced to one row per group and patient (map-side), which then meets
+    the per-(patient, drug) values: pdc and persistence, the first competitor fill, and the
+    group that holds the pair's first claim (columns ``__fg_<group column>``), which is where
+    its New start counts.  A patient is switched in a group when its latest target fill
+    there is after its first competitor fill.
+    """
     payer = [F.count_if(F.col("payer_type") == k).alias(f"__payer_{k}") for k in PAYER_TYPES] \
         if payer_counts else []
-    per_patient = rows.groupBy(*group, "patient_id").agg(*payer,
-        F.count(F.lit(1)).alias("__claims"),
-        F.count_if(F.col("claim_type") == "New").alias("__new"),
-        F.count_if(F.col("claim_type") == "Refill").alias("__refill"),
-        F.sum("pdc").alias("__pdc_sum"), F.count("pdc").alias("__pdc_n"),
-        F.max("persistent").alias("__persistent"),
-        F.max("switched").alias("__switched"))
+    per_patient = rows.groupBy(*group, "patient_id").agg(
+        *payer, F.count(F.lit(1)).alias("__claims"), F.max("fill_date").alias("__last_fill"))
+    others = [g for g in group if g != "drug_name"]
+    v = values.select(F.col("patient_id").alias("__p"), F.col("drug_name").alias("__d"),
+                      "pdc", "persistent_flag", "first_competitor_fill",
+                      *[f"__fg_{g}" for g in others])
+    joined = per_patient.join(v, (per_patient["patient_id"] == v["__p"])
+                              & per_patient["drug_name"].eqNullSafe(v["__d"]), "left")
+    first_here = F.lit(True)
+    for g in others:
+        first_here = first_here & F.col(g).eqNullSafe(F.col(f"__fg_{g}"))
+    has_pdc = F.col("pdc").isNotNull()
+    switched = (F.col("drug_name") == target) & (F.col("__last_fill") > F.col("first_competitor_fill"))
     payer_sums = [F.sum(f"__payer_{k}").alias(f"__payer_{k}") for k in PAYER_TYPES] \
         if payer_counts else []
-    return per_patient.groupBy(*group).agg(
+    return joined.groupBy(*group).agg(
         *payer_sums,
         F.sum("__claims").alias("total_claims"),
         F.count(F.lit(1)).alias("unique_patients"),
-        F.sum("__new").alias("new_patient_starts"),
-        F.sum("__refill").alias("__refills"),
-        (F.sum("__pdc_sum") / F.sum("__pdc_n")).alias("__adherence"),
-        F.count_if(F.col("__persistent") == 1).alias("__persistent_patients"),
-        F.count_if(F.col("__switched") == 1).alias("__switched_patients"))
+        F.count_if(first_here).alias("new_patient_starts"),
+        (F.sum("__claims") - F.count_if(first_here)).alias("__refills"),
+        (F.sum(F.when(has_pdc, F.col("pdc") * F.col("__claims")))
+         / F.sum(F.when(has_pdc, F.col("__claims")))).alias("__adherence"),
+        F.count_if(F.col("persistent_flag") == 1).alias("__persistent_patients"),
+        F.count_if(F.coalesce(switched, F.lit(False))).alias("__switched_patients"))
 
 
 def _outcome_columns(target: str) -> dict[str, Column]:
@@ -250,11 +267,23 @@ class TherapyKpis:
         self.geography, self.payers, self.providers = geography, payers, providers
 
     def _monthly_rows(self) -> DataFrame:
-        return with_state(self.flow.fact, self.geography).withColumns({
+        return with_state(self.flow.mapped, self.geography).withColumns({
             "year": F.year("fill_date"), "month": F.month("fill_date")})
 
-    def _monthly_rollup(self) -> DataFrame:
-        rolled = _patient_rollup(self._monthly_rows(), _MONTH_GROUP, self.target)
+    def _values(self) -> DataFrame:
+        return patient_drug_values(self.flow.mapped, self.competitors)
+
+    def _monthly_values(self) -> DataFrame:
+        """Pair values plus the month and provider state of the pair's first claim."""
+        v = self._values().withColumn("provider_id", F.col("__first.provider_id"))
+        return with_state(v, self.geography).withColumns({
+            "__fg_year": F.year("__first.fill_date"), "__fg_month": F.month("__first.fill_date"),
+            "__fg_state": F.col("state")})
+
+    def _monthly_rollup(self, rows: DataFrame | None = None,
+                        payer_counts: bool = False) -> DataFrame:
+        rolled = _patient_rollup(self._monthly_rows() if rows is None else rows, _MONTH_GROUP,
+                                 self._monthly_values(), self.target, payer_counts)
         return rolled.withColumns(_outcome_columns(self.target))
 
     def volume(self) -> DataFrame:
@@ -333,14 +362,10 @@ class TherapyKpis:
         volume, payer and outcome measures; the trend measures are windows over its rows.
         """
         payers = bounded_broadcast(self.payers.select("payer_id", "payer_type"))
-        rows = self._monthly_rows().join(payers, "payer_id", "left")
-        rolled = _patient_rollup(rows, _MONTH_GROUP, self.target, payer_counts=True) \
-            .withColumns(_outcome_columns(self.target))
+        located = self._monthly_rows()
+        rolled = self._monthly_rollup(located.join(payers, "payer_id", "left"), payer_counts=True)
         per_drug = rolled.groupBy("drug_name", "year", "month").agg(
             F.sum("total_claims").alias("__n"))
-        # Provider counts need only the mapped claims and their state, not the fact values.
-        located = with_state(self.flow.mapped, self.geography).withColumns(
-            {"year": F.year("fill_date"), "month": F.month("fill_date")})
         out = self._trend_columns(rolled, per_drug, self._providers(located))
 
         def share(kind: str):
@@ -358,9 +383,12 @@ class TherapyKpis:
             "provider_adoption_rate", "switch_rate")
 
     def weekly(self) -> DataFrame:
-        rows = self.flow.fact.withColumns(
+        rows = self.flow.mapped.withColumns(
             {"year": F.year("fill_date"), "week": sunday_week("fill_date")})
-        rolled = _patient_rollup(rows, _WEEK_GROUP, self.target).withColumns(
+        values = self._values().withColumns({
+            "__fg_year": F.year("__first.fill_date"),
+            "__fg_week": sunday_week(F.col("__first.fill_date"))})
+        rolled = _patient_rollup(rows, _WEEK_GROUP, values, self.target).withColumns(
             _outcome_columns(self.target))
         return rolled.select(*_WEEK_GROUP, "total_claims", "unique_patients",
                              "new_patient_starts", "refill_rate", "adherence_pdc",
