@@ -127,13 +127,14 @@ def test_append_retry_adds_nothing(spark, tmp_path):
 def test_daily_batches_resume_after_stop(spark, tmp_path):
     schema = "k int, created_at timestamp_ntz"
     rows = spark.createDataFrame(
-        [(i, dt.datetime(2025, 1, 1 + i % 5, 10)) for i in range(20)] + [(99, dt.datetime(2025, 1, 1))],
-        schema)
+        [(i, dt.datetime(2025, 1 + i % 3, 1 + i % 5, 10)) for i in range(20)]
+        + [(99, dt.datetime(2025, 1, 1)), (98, None)], schema)
     target, progress = str(tmp_path / "t"), str(tmp_path / "p")
-    partial = load_daily_batches(rows, "created_at", target, progress, dates_per_job=2, max_jobs=1)
-    assert 0 < partial.count() < 21
-    full = load_daily_batches(rows, "created_at", target, progress, dates_per_job=2)
+    partial = load_daily_batches(rows, "created_at", target, progress, months_per_job=1,
+                                 max_jobs=2)
+    assert 0 < partial.count() < 22
+    full = load_daily_batches(rows, "created_at", target, progress, months_per_job=1)
     assert full.exceptAll(rows).isEmpty() and rows.exceptAll(full).isEmpty()
-    again = load_daily_batches(rows, "created_at", target, progress, dates_per_job=2)
-    assert again.count() == 21
+    again = load_daily_batches(rows, "created_at", target, progress, months_per_job=1)
+    assert again.count() == 22
     assert files.exists(spark, progress)
