@@ -155,10 +155,19 @@ def patient_drug_stats(mapped: DataFrame, min_days: int = PERSISTENCE_DAYS) -> D
     return patient_drug_values(mapped, min_days=min_days).drop("__first", "first_competitor_fill")
 
 
-def switch_flags(fact: DataFrame, target: str = DEFAULT_TARGET) -> DataFrame:
-    """One row per target claim: switched = 1 after an earlier competitor fill, else 0."""
-    return (fact.filter(F.col("drug_name") == target)
-            .select("claim_id", "patient_id", "drug_name", "switched"))
+def switch_flags(mapped: DataFrame, target: str = DEFAULT_TARGET,
+                 competitors: Sequence[str] = DEFAULT_COMPETITORS) -> DataFrame:
+    """One row per target claim: switched = 1 after an earlier competitor fill, else 0.
+
+    Only the target claims meet a per-patient aggregate (the first competitor fill), so the
+    join is small on one side and splittable on the other.
+    """
+    first = (mapped.filter(F.col("drug_name").isin(list(competitors)))
+             .groupBy("patient_id").agg(F.min("fill_date").alias("__first_competitor")))
+    return (mapped.filter(F.col("drug_name") == target).join(first, "patient_id", "left")
+            .select("claim_id", "patient_id", "drug_name",
+                    F.when(F.col("fill_date") > F.col("__first_competitor"), 1).otherwise(0)
+                    .alias("switched")))
 
 
 def patient_drug_summary(mapped: DataFrame, target: str = DEFAULT_TARGET,
@@ -459,7 +468,7 @@ def rx_persistence(spark, folder):
 
 
 def rx_switch_flag(spark, folder):
-    return switch_flags(TherapyFlow.from_folder(spark, folder).fact)
+    return switch_flags(TherapyFlow.from_folder(spark, folder).mapped)
 
 
 def rx_patient_drug_summary(spark, folder):

@@ -62,7 +62,7 @@ def test_switch_needs_strictly_earlier_competitor(spark):
         (4, 2, "O1", D(2024, 1, 1), 30), (5, 2, "T1", D(2024, 2, 1), 30),   # competitor later
         (6, 3, "O1", None, 30), (7, 3, "K1", D(2023, 1, 1), 30),            # null target date
     ])
-    flags = {r.claim_id: r.switched for r in t.switch_flags(flow.fact).collect()}
+    flags = {r.claim_id: r.switched for r in t.switch_flags(flow.mapped).collect()}
     assert flags == {2: 0, 3: 1, 4: 0, 6: 0}
 
 
