@@ -45,7 +45,7 @@ _SKETCH_BLOCKS = 64
 #: Rows of one block when the members of a large group are compared with each other.
 BLOCK_ROWS = 2048
 
-_LARGEST_BITMAP = 1 << 13
+_BITMAP_BITS = 1 << 11
 
 
 def _frequencies(docs: DataFrame, width: int) -> np.ndarray:
@@ -112,11 +112,10 @@ def _announced_parts(values: np.ndarray, owner: np.ndarray, weight: np.ndarray,
 
 
 def _bitmap(values: np.ndarray) -> bytes:
-    """One bit per shingle hash; at least twice as many bits as shingles, within limits."""
-    bits = min(max(64, 1 << int(2 * len(values)).bit_length()), _LARGEST_BITMAP)
-    out = np.zeros(bits, dtype=np.uint8)
-    out[(values & np.uint64(bits - 1)).astype(np.int64)] = 1
-    return np.packbits(out, bitorder="little").tobytes()
+    """A set as bits, one per shingle hash; several may share a bit."""
+    out = np.zeros(_BITMAP_BITS, dtype=np.uint8)
+    out[(values & np.uint64(_BITMAP_BITS - 1)).astype(np.int64)] = 1
+    return np.packbits(out).tobytes()
 
 
 _PROFILE = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("class", pa.int64()),
@@ -169,48 +168,59 @@ def _profiles(docs: DataFrame, counts: np.ndarray, width: int, percent: int) ->
         profile, "doc_id long, n_shingles long, class long, typical long, bitmap binary, parts array<long>")
 
 
-def _overlap_bound(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Most shingles that each left set can share with each right one: rows x columns."""
-    (maps_a, sizes_a), (maps_b, sizes_b) = left, right
-    only_a = np.zeros((len(sizes_a), len(sizes_b)), dtype=np.int64)
-    only_b = np.zeros_like(only_a)
-    for word in range(maps_a.shape[1]):
-        a, b = maps_a[:, word, None], maps_b[None, :, word]
-        only_a += np.bitwise_count(a & ~b)
-        only_b += np.bitwise_count(b & ~a)
-    return np.minimum(sizes_a[:, None] - only_a, sizes_b[None, :] - only_b)
-
-
-def _folded(maps: list[bytes]) -> np.ndarray:
-    """Bitmaps as rows of 64-bit words, all cut to the smallest one's size by folding."""
-    size = min(map(len, maps)) // 8
-    out = np.zeros((len(maps), size), dtype=np.uint64)
-    for row, bits in enumerate(maps):
-        out[row] = np.bitwise_or.reduce(np.frombuffer(bits, dtype=np.uint64).reshape(-1, size), axis=0)
-    return out
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Sorted rows in tables that never part a group of ``sig`` and ``tile``, and each row's group."""
+    held: list[pa.RecordBatch] = []
+
+    def grouped() -> tuple[pa.Table, np.ndarray]:
+        table = pa.Table.from_batches(held).combine_chunks()
+        sig, tile = table["sig"].to_numpy(), table["tile"].to_numpy()
+        return table, np.cumsum(np.concatenate([[0], (sig[1:] != sig[:-1]) | (tile[1:] != tile[:-1])]))
+
+    for batch in batches:
+        if not len(batch):
+            continue
+        held.append(batch)
+        table, group = grouped()
+        if group[-1]:
+            cut = int(np.searchsorted(group, group[-1]))
+            yield table.slice(0, cut), group[:cut]
+            held = table.slice(cut).to_batches()
+    if held:
+        yield grouped()
 
 
 def _possible_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of one block whose bitmaps allow a link and that are not yet joined.
+    """Pairs ``a, b`` of a group whose sizes and bitmaps allow a link and that are not yet joined.
 
-    ``members``: block, side, class, joined, n_shingles, bitmap.  Side 0 is compared with
-    side 1, or with itself where a block has only side 0.
+    ``members``: sig, tile, side, class, joined, n_shingles, bitmap.  A tile with both sides
+    compares them with each other, a tile of one side compares it with itself.
     """
-    def compare(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches)
-        side, ids, joined, sizes = (rows[c].to_numpy() for c in ("side", "class", "joined", "n_shingles"))
-        maps = _folded(rows["bitmap"].to_pylist())
-        left = np.flatnonzero(side == 0)
-        right = np.flatnonzero(side == 1) if (side == 1).any() else left
-        for low in range(0, len(left), 256):
-            some = left[low:low + 256]
-            shared = _overlap_bound((maps[some], sizes[some]), (maps[right], sizes[right]))
-            union = sizes[some][:, None] + sizes[right][None, :] - shared
-            fit = (100 * shared >= percent * union) & (joined[some][:, None] != joined[right][None, :])
-            a, b = (ids[some[i]] if k == 0 else ids[right[i]] for k, i in enumerate(np.nonzero(fit)))
-            yield pa.RecordBatch.from_pydict({"a": pa.array(np.minimum(a, b)), "b": pa.array(np.maximum(a, b))})
-
-    return members.groupBy("sig", "tile").applyInArrow(compare, "a long, b long").distinct()
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, group in _whole_groups(batches):
+            side, ids, joined, sizes = (table[c].to_numpy() for c in ("side", "class", "joined", "n_shingles"))
+            maps = np.frombuffer(b"".join(table["bitmap"].to_pylist()), dtype=np.uint64).reshape(len(ids), -1)
+            last = np.searchsorted(group, group, side="right") - 1
+            both = np.maximum.reduceat(side, np.flatnonzero(np.diff(group, prepend=-1)))[group - group[0]] == 1
+            left, step = np.arange(len(ids)), 0
+            while len(left := left[left + step < last[left]]):
+                step += 1
+                right = left + step
+                small, large = np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right])
+                fit = ((joined[left] != joined[right]) & (100 * small >= percent * large)
+                       & (~both[left] | (side[left] != side[right])))
+                a, b = left[fit], right[fit]
+                # a bit that only one map has stands for at least one shingle that the other lacks
+                shared = np.minimum(sizes[a] - np.bitwise_count(maps[a] & ~maps[b]).sum(axis=1, dtype=np.int64),
+                                    sizes[b] - np.bitwise_count(maps[b] & ~maps[a]).sum(axis=1, dtype=np.int64))
+                fit = 100 * shared >= percent * (sizes[a] + sizes[b] - shared)
+                if fit.any():
+                    x, y = ids[a[fit]], ids[b[fit]]
+                    yield pa.RecordBatch.from_pydict({"a": np.minimum(x, y), "b": np.maximum(x, y)})
+
+    return (members.repartition("sig", "tile").sortWithinPartitions("sig", "tile")
+            .select("sig", "tile", "side", "class", "joined", "n_shingles", "bitmap")
+            .mapInArrow(compare, "a long, b long").distinct())
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -268,10 +278,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS,
     hub_pairs = members.select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b"))
     direct = saved(_linked(hub_pairs.where("a <> b").distinct(), sets, percent), "hub-links")
 
-    # whoever a most typical member has joined need not be compared again
-    ends = direct.select(F.col("a").alias("class"), F.col("a").alias("to")).union(
-        direct.select("b", "a")).union(direct.select("a", "b"))
-    joined = ends.groupBy("class").agg(F.min("to").alias("joined"))
+    # whoever the most typical members have joined need not be compared again
+    groups = components(direct)
+    joined = groups.select(F.col("node").alias("class"), F.col("component").alias("joined"))
     rest = (members.select("sig", "class").distinct().join(joined, "class", "left")
             .withColumn("joined", F.coalesce("joined", "class"))
             .withColumn("low", F.min("joined").over(part)).withColumn("high", F.max("joined").over(part))
@@ -279,13 +288,13 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS,
             .where("low <> high"))
     slot = F.pmod(F.xxhash64("class"), F.col("slots")).cast("int")
     tiles = (rest.withColumn("slot", slot).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slots") - 1)))
-             .select("sig", "class", "joined", F.struct(F.least("slot", "other"), F.greatest("slot", "other")).alias("tile"),
+             .select("sig", "class", "joined", (F.least("slot", "other") * F.col("slots") + F.greatest("slot", "other")).alias("tile"),
                      (F.col("slot") > F.col("other")).cast("int").alias("side")))
     maps = profiles.where("bitmap is not null").groupBy("class").agg(
         F.first("n_shingles").alias("n_shingles"), F.first("bitmap").alias("bitmap"))
     others = _linked(_possible_pairs(tiles.join(maps, "class"), percent), sets, percent)
 
-    reached = components(direct.union(others))
+    reached = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(others))
     return _smallest_documents(profiles, classes, reached)
 
 
