@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxlake.functions.numbers import ratio, round_ratio_half_up
-from rxlake.operators.joins import bounded_broadcast
 from rxlake.operators.ranking import latest_per_key, top_k
 from rxlake.sources.layers import LayerStore
 from rxlake.tables import Tables
@@ -39,11 +38,10 @@ def latest_versions(staged: DataFrame) -> DataFrame:
 def enrich(fact: DataFrame, drugs: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """Add drug attributes by drug_code and diagnosis attributes by icd_code.
 
-    Exact text match; no match gives nulls.  Both masters are keyed lookups with a checked
-    size, broadcast so the fact side is never shuffled for enrichment.
+    Exact text match; no match gives nulls.  Both masters hold one row per code.
     """
-    d = bounded_broadcast(drugs.select("drug_code", *DRUG_ATTRIBUTES))
-    i = bounded_broadcast(diagnoses.select("icd_code", *DIAGNOSIS_ATTRIBUTES))
+    d = drugs.select("drug_code", *DRUG_ATTRIBUTES)
+    i = diagnoses.select("icd_code", *DIAGNOSIS_ATTRIBUTES)
     return (fact.join(d, "drug_code", "left").join(i, "icd_code", "left")
             .select(*ENRICHED_COLUMNS))
 

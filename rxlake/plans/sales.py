@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from rxlake.functions.dates import month_start
 from rxlake.functions.text import clean_key
-from rxlake.operators.joins import fits_broadcast
 from rxlake.operators.periods import (group_total, growth_vs_previous, rolling_mean,
                                       running_total)
 from rxlake.operators.quality import (any_negative, duplicate_keys, null_profile,
@@ -93,22 +92,18 @@ def drug_master(cleaned: DataFrame, targets: Sequence[str] = DEFAULT_TARGETS) ->
         F.when(F.col("drug_name").isin(list(targets)), "TARGET").otherwise("COMPETITOR"))
 
 
-def business_view(rolling: DataFrame, drugs: DataFrame, providers: DataFrame,
-                  monthly_is_small: bool = False) -> DataFrame:
+def business_view(rolling: DataFrame, drugs: DataFrame, providers: DataFrame) -> DataFrame:
     """Rolling rows with drug type, repeated once per provider of the drug and region.
 
     Equi-joins, so a null drug or region matches nothing and its row stays once.  Written
     as providers joined to the monthly rows, plus the monthly rows with no provider: the
     monthly side (one row per month, drug and region, bounded by the calendar) is the one
     adaptive execution broadcasts, and the provider side, which grows with the data, is
-    streamed without a shuffle on the few drug and region keys.  ``monthly_is_small``
-    (a caller's size check) makes that broadcast explicit.
+    streamed without a shuffle on the few drug and region keys.
     """
     monthly = rolling.join(drugs, "drug_name", "left").select(
         "month", "drug_name", "region", "total_trx", "total_nrx", "total_cbnrx", "total_sales",
         "r3m", "r6m", "ytd", "year_total", "drug_type")
-    if monthly_is_small:
-        monthly = F.broadcast(monthly)
     p = providers.select("drug_name", "region", "npi", "rank_trx", "rank_sales")
     matched = p.join(monthly, ["drug_name", "region"], "inner")
     alone = monthly.join(p.select("drug_name", "region").distinct(), ["drug_name", "region"],
@@ -296,9 +291,7 @@ def sales_analytics_run(spark: SparkSession, folder: str, root: str | None = Non
     drugs = store.save(drug_master(cleaned), "master", "drug_mdm")
     store.save(cleaned.select("region").distinct(), "master", "region_mdm")
     store.save(cleaned.select("npi").distinct(), "master", "provider_mdm")
-    # The saved rolling table's row count comes from Parquet metadata, so the check is cheap.
-    store.save(business_view(rolling, drugs, providers, fits_broadcast(rolling)),
-               "business", "oncology_sales")
+    store.save(business_view(rolling, drugs, providers), "business", "oncology_sales")
     store.save(portfolio_summary(monthly, drugs), "business", "portfolio_summary")
     return store.save(monthly_kpis(monthly), "reporting", "kpi_monthly")
 

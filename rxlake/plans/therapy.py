@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rxlake.functions.dates import month_start, sunday_week
 from rxlake.functions.numbers import ratio
-from rxlake.operators.joins import attach_null_safe, bounded_broadcast
+from rxlake.operators.joins import attach_null_safe
 from rxlake.tables import Tables
 
 RAW_COLUMNS = ["claim_id", "patient_id", "provider_id", "payer_id", "drug_ndc", "fill_date",
@@ -47,7 +47,7 @@ def drug_names(drug_master: DataFrame) -> DataFrame:
 
 def map_drugs(cleaned: DataFrame, drug_master: DataFrame) -> DataFrame:
     """Attach drug and brand names by exact package code; unmapped claims keep nulls."""
-    names = bounded_broadcast(drug_names(drug_master))
+    names = drug_names(drug_master)
     return cleaned.join(names, "drug_ndc", "left").select(*RAW_COLUMNS, "drug_name",
                                                           "brand_name")
 
@@ -202,7 +202,7 @@ def rolling_monthly_counts(fact: DataFrame, months: int) -> DataFrame:
 
 def with_state(fact: DataFrame, geography: DataFrame) -> DataFrame:
     """Add the provider's geography state (null when the provider has no geography row)."""
-    geo = bounded_broadcast(geography.select("provider_id", "state"))
+    geo = geography.select("provider_id", "state")
     return fact.join(geo, "provider_id", "left")
 
 
@@ -307,7 +307,7 @@ class TherapyKpis:
             "switch_rate")
 
     def payer_mix(self) -> DataFrame:
-        payers = bounded_broadcast(self.payers.select("payer_id", "payer_type"))
+        payers = self.payers.select("payer_id", "payer_type")
         rows = (with_state(self.flow.mapped, self.geography).join(payers, "payer_id", "left")
                 .withColumns({"year": F.year("fill_date"), "month": F.month("fill_date")}))
 
@@ -370,7 +370,7 @@ class TherapyKpis:
         One two-stage rollup of the claim rows (payer-type counts included) gives the
         volume, payer and outcome measures; the trend measures are windows over its rows.
         """
-        payers = bounded_broadcast(self.payers.select("payer_id", "payer_type"))
+        payers = self.payers.select("payer_id", "payer_type")
         located = self._monthly_rows()
         rolled = self._monthly_rollup(located.join(payers, "payer_id", "left"), payer_counts=True)
         per_drug = rolled.groupBy("drug_name", "year", "month").agg(
@@ -410,19 +410,21 @@ def _kpis(spark: SparkSession, folder: str) -> TherapyKpis:
                        t.payer_master, t.provider_master)
 
 
-def quality_summary(flow: TherapyFlow) -> DataFrame:
+def quality_summary(flow: TherapyFlow, drug_master: DataFrame) -> DataFrame:
     """Cleaning loss, repeated claim ids, unmapped claims and zero-span therapies."""
-    ids = flow.cleaned.groupBy("claim_id").agg(F.count(F.lit(1)).alias("__n"))
+    ids = flow.cleaned.groupBy("claim_id").agg(F.count(F.lit(1)).alias("__n")).agg(
+        F.coalesce(F.sum("__n"), F.lit(0)).alias("clean_rows"),
+        F.count_if(F.col("__n") > 1).alias("duplicate_claim_ids"),
+        F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).alias("surplus_rows"))
+    codes = drug_master.select(F.col("ndc_code").alias("drug_ndc"))
+    unmapped = flow.cleaned.join(codes, "drug_ndc", "left_anti").agg(F.count(F.lit(1)).alias("unmapped_claims"))
     spans = (flow.mapped.filter(F.col("drug_name").isNotNull())
              .groupBy("patient_id", "drug_name")
-             .agg(F.min("fill_date").alias("__a"), F.max("fill_date").alias("__b")))
-    return flow.raw.agg(F.count(F.lit(1)).alias("raw_rows")).select(
-        "raw_rows",
-        flow.cleaned.select(F.count(F.lit(1))).scalar().alias("clean_rows"),
-        ids.select(F.count_if(F.col("__n") > 1)).scalar().alias("duplicate_claim_ids"),
-        ids.select(F.sum(F.col("__n") - 1)).scalar().alias("surplus_rows"),
-        flow.mapped.select(F.count_if(F.col("drug_name").isNull())).scalar().alias("unmapped_claims"),
-        spans.select(F.count_if(F.col("__a") == F.col("__b"))).scalar().alias("zero_span_pairs"))
+             .agg(F.min("fill_date").alias("__a"), F.max("fill_date").alias("__b"))
+             .agg(F.count_if(F.col("__a") == F.col("__b")).alias("zero_span_pairs")))
+    # one row each
+    return flow.raw.agg(F.count(F.lit(1)).alias("raw_rows")).join(ids).join(unmapped).join(spans).select(
+        "raw_rows", "clean_rows", "duplicate_claim_ids", "surplus_rows", "unmapped_claims", "zero_span_pairs")
 
 
 # ---------------------------------------------------------------- jobs over a folder
@@ -500,7 +502,7 @@ def rx_kpi_weekly(spark, folder):
 
 
 def rx_claims_quality_summary(spark, folder):
-    return quality_summary(TherapyFlow.from_folder(spark, folder))
+    return quality_summary(TherapyFlow.from_folder(spark, folder), Tables(spark, folder).drug_master)
 
 
 def rx_unique_patients_approx(spark, folder, lg_config_k: int = 14):

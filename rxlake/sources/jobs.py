@@ -42,24 +42,18 @@ def io_stage_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def io_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage the feed as CSV files, then load them into a table by full refresh, twice.
-
-    The second load replaces the first, so the table holds each staged row once.
-    """
+    """Stage the feed as CSV files, then load them into a table by full refresh."""
     feed = Tables(spark, folder).patient_hcp_feed.select(*PATIENT_HCP_FIELDS)
     root = new_run_folder(spark, "feed-refresh")
     staged = stage_text_files(feed, f"{root}/staging/patient_hcp")
     target = f"{root}/warehouse/pharma_patient_hcp"
-    for _ in range(2):
-        table = full_refresh(read_staged_text(spark, staged), target)
-    return table
+    return full_refresh(read_staged_text(spark, staged), target)
 
 
 def io_materialize_layer(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the latest claim versions in the silver layer (created if missing), twice."""
+    """Save the latest claim versions in the silver layer (created if missing)."""
     store = LayerStore(spark, run_name="layers")
     fact = latest_versions(stage(Tables(spark, folder).claims_bronze))
-    store.save(fact, "silver", "fact_claims")
     return store.save(fact, "silver", "fact_claims")
 
 
@@ -87,7 +81,7 @@ def rx_claims_landing(spark: SparkSession, folder: str, load_id: int = 1,
 def rx_claims_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_folder(spark, "claims-daily")
     return load_daily_batches(Tables(spark, folder).rx_claims_raw, "created_at",
-                              f"{root}/landing/raw_claims_rx", f"{root}/_progress")
+                              f"{root}/landing/rx_claims")
 
 
 def punch_log_append(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxlake.session import new_run_folder
 from rxlake.sources.refresh import full_refresh
+from rxlake.sources.versions import read_current
 
 
 class LayerStore:
@@ -31,4 +32,4 @@ class LayerStore:
         return out
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        return read_current(self.spark, self.path(layer, name))

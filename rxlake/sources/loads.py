@@ -8,6 +8,7 @@ failed run keeps the old contents.  One audit row per file is appended.
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ class LoadResult:
     def raise_if_rejected(self) -> None:
         if self.rejected:
             raise RejectedFilesError(f"{len(self.rejected)} file(s) rejected: "
-                                     + ", ".join(self.rejected[:10]))
+                                     + ", ".join(self.rejected))
 
 
 def load_patient_files(spark: SparkSession, source: str, target: str, audit_path: str,
@@ -57,4 +58,6 @@ def load_patient_files(spark: SparkSession, source: str, target: str, audit_path
     result = LoadResult(table, spark.read.parquet(audit_path), rejected)
     if raise_on_reject:
         result.raise_if_rejected()
+    if rejected:
+        warnings.warn("rejected files: " + ", ".join(rejected), stacklevel=2)
     return result

@@ -54,11 +54,11 @@ def read_lines_by_position(spark: SparkSession, path: str,
 
 
 def _integer(c: Column) -> Column:
-    return F.when(c.rlike(r"^[+-]?[0-9]{1,10}$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("int"))
 
 
 def _one_place_decimal(c: Column) -> Column:
-    return F.when(c.rlike(r"^[+-]?[0-9]{1,2}(\.[0-9])?$"), c.try_cast("decimal(3,1)"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+(\.[0-9])?$"), c.try_cast("decimal(3,1)"))
 
 
 def typed_with_check(lines: DataFrame) -> DataFrame:

@@ -1,9 +1,6 @@
-"""Full refresh: replace a table's contents so reruns never add rows, and a failed write
-leaves the old contents in place.
+"""Full refresh: replace a table's contents so reruns never add rows.
 
-The new contents are written completely to a staging folder beside the target; only then
-is the target swapped out by renames.  A plain ``mode("overwrite")`` would delete the old
-data before the new write can fail.
+The old contents count until the new ones are written completely and published in one step.
 """
 
 from __future__ import annotations
@@ -12,7 +9,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxlake.sources import files
+from rxlake.sources import files, versions
 
 
 def write_parquet_atomically(df: DataFrame, path: str) -> None:
@@ -28,32 +25,14 @@ def write_parquet_atomically(df: DataFrame, path: str) -> None:
 
 
 def full_refresh(df: DataFrame, target: str) -> DataFrame:
-    """Replace the Parquet table at ``target`` with ``df`` and return the table read back.
+    """Replace the table at ``target`` with ``df`` and return it read back.
 
-    Steps: write the staging copy (the old table is untouched if this fails), move the old
-    table aside, move the staging copy in, then drop the old copy this call moved aside.
+    Other readers use ``versions.read_current``.
     """
-    spark = df.sparkSession
-    target = target.rstrip("/")
-    tag = uuid.uuid4().hex[:8]
-    staging, previous = f"{target}.__staging-{tag}", f"{target}.__previous-{tag}"
-    try:
-        df.write.mode("errorifexists").parquet(staging)
-    except Exception:
-        files.remove_own(spark, staging)
-        raise
-    had_old = files.exists(spark, target)
-    if had_old:
-        files.rename(spark, target, previous)
-    try:
-        files.rename(spark, staging, target)
-    except Exception:
-        if had_old:
-            files.rename(spark, previous, target)
-        raise
-    if had_old:
-        files.remove_own(spark, previous)
-    return spark.read.parquet(target)
+    spark, target = df.sparkSession, target.rstrip("/")
+    number, _ = versions.current_state(spark, target)
+    versions.publish(spark, target, number, {"folders": [versions.write_folder(df, target)]})
+    return versions.read_current(spark, target)
 
 
 def jdbc_refresh(df: DataFrame, url: str, table: str, properties: dict[str, str],

@@ -1,11 +1,9 @@
 """Merging arriving claim versions into a claims table that holds each claim's latest.
 
-The table is bucketed by a hash of claim_id into ``bucket=<n>`` folders.  A batch only
-rewrites the buckets it touches: their current rows and the batch are reduced to the
-latest version per claim, written to a side folder, and swapped in bucket by bucket.
-The merge is idempotent (the latest of the same rows is the same row), so replaying a
-batch, or a restart after a partial swap, changes nothing.  Merged batches are logged
-durably; a restart resumes after the last merged batch.
+Claims are spread over buckets by a hash of claim_id, each in a folder of its own.  A batch
+rewrites the buckets it touches and then publishes, in one step, the folder of every bucket
+together with the batches merged so far.  A stop at any point so leaves the table as it was
+before the batch, and a restart resumes after the last merged batch.
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ from pyspark.sql import functions as F
 from rxlake.operators.ranking import latest_per_key
 from rxlake.plans.claims import BRONZE_COLUMNS, stage
 from rxlake.session import new_run_folder
-from rxlake.sources import files
+from rxlake.sources import versions
 from rxlake.sources.incremental import in_range
 from rxlake.tables import Tables
 
@@ -28,76 +26,60 @@ def _bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64("claim_id"), F.lit(buckets)).cast("int")
 
 
-def merge_latest(batch: DataFrame, target: str, buckets: int) -> None:
-    """Upsert staged ``batch`` rows into ``target`` keeping the latest version per claim."""
+def merge_latest(batch: DataFrame, target: str, buckets: int, number: int | None = None) -> None:
+    """Upsert staged ``batch`` rows into ``target`` keeping the latest version per claim.
+
+    ``number`` marks the batch as merged.  The number of buckets is fixed by the first merge.
+    """
     spark = batch.sparkSession
-    keyed = batch.select(*BRONZE_COLUMNS).withColumn("bucket", _bucket(buckets)).cache()
-    # At most ``buckets`` values come back to the driver.
+    version, state = versions.current_state(spark, target)
+    state = state or {"buckets": buckets, "folder_of": {}, "merged": []}
+    keyed = batch.select(*BRONZE_COLUMNS).withColumn("bucket", _bucket(state["buckets"]))
+    # at most one value per bucket comes back
     touched = [r["bucket"] for r in keyed.select("bucket").distinct().collect()]
-    if not touched:
-        keyed.unpersist()
-        return
-    pieces = keyed
-    if files.exists(spark, target):
-        current = spark.read.parquet(target).filter(F.col("bucket").isin(touched))
-        pieces = current.select(*BRONZE_COLUMNS, "bucket").unionByName(keyed)
-    merged = latest_per_key(pieces, ["claim_id"], [F.col("claim_date"), F.col("record_id")])
-    side = f"{target.rstrip('/')}.__merge-{uuid.uuid4().hex[:8]}"
-    merged.write.mode("errorifexists").partitionBy("bucket").parquet(side)
-    keyed.unpersist()
-    if not files.exists(spark, target):
-        files.rename(spark, side, target)
-        return
-    for b in touched:
-        new_part, old_part = f"{side}/bucket={b}", f"{target}/bucket={b}"
-        if not files.exists(spark, new_part):
-            continue
-        if files.exists(spark, old_part):
-            trash = f"{target}/.replaced-{uuid.uuid4().hex[:8]}"
-            files.rename(spark, old_part, trash)
-            files.rename(spark, new_part, old_part)
-            files.remove_own(spark, trash)
-        else:
-            files.rename(spark, new_part, old_part)
-    files.remove_own(spark, side)
-
-
-def merged_batches(spark: SparkSession, progress: str) -> set[int]:
-    if not files.exists(spark, progress):
-        return set()
-    return {r["batch"] for r in spark.read.parquet(progress).collect()}
-
-
-def upsert_in_batches(bronze: DataFrame, target: str, progress: str, batch_count: int = 4,
-                      buckets: int = 8, max_batches: int | None = None) -> DataFrame:
+    if touched:
+        old = [state["folder_of"][str(b)] for b in touched if str(b) in state["folder_of"]]
+        pieces = keyed
+        if old:
+            current = versions.read_folders(spark, target, old).select(*BRONZE_COLUMNS)
+            pieces = current.withColumn("bucket", _bucket(state["buckets"])).unionByName(keyed)
+        merged = latest_per_key(pieces, ["claim_id"], [F.col("claim_date"), F.col("record_id")])
+        folder = f"data-{uuid.uuid4().hex}"
+        merged.write.partitionBy("bucket").parquet(f"{target}/{folder}")
+        state["folder_of"] |= {str(b): f"{folder}/bucket={b}" for b in touched}
+    if number is not None:
+        state["merged"].append(number)
+    versions.publish(spark, target, version, state)
+
+
+def read_claims(spark: SparkSession, target: str) -> DataFrame | None:
+    """The latest version of every claim merged so far; None before the first."""
+    folders = sorted(versions.current_state(spark, target)[1].get("folder_of", {}).values())
+    return versions.read_folders(spark, target, folders).select(*BRONZE_COLUMNS) if folders else None
+
+
+def upsert_in_batches(bronze: DataFrame, target: str, batch_count: int = 4,
+                      buckets: int = 32) -> DataFrame:
     """Merge ``bronze`` into ``target`` in record_id order, ``batch_count`` fixed-width
     record_id ranges; rows lacking claim_date or quantity are ignored."""
     spark = bronze.sparkSession
     bounds = bronze.agg(F.min("record_id").alias("lo"), F.max("record_id").alias("hi")).first()
     if bounds["lo"] is not None:
         width = max(1, math.ceil((bounds["hi"] - bounds["lo"] + 1) / batch_count))
-        done = merged_batches(spark, progress)
-        ran = 0
+        done = versions.current_state(spark, target)[1].get("merged", [])
         for i in range(batch_count):
-            if i in done:
-                continue
-            if max_batches is not None and ran >= max_batches:
-                break
-            lo = bounds["lo"] + i * width
-            batch = stage(bronze.filter(in_range("record_id", lo, lo + width - 1, True)))
-            merge_latest(batch, target, buckets)
-            spark.createDataFrame([(i,)], "batch int").write.mode("append").parquet(progress)
-            ran += 1
-    if not files.exists(spark, target):
-        return bronze.limit(0).select(*BRONZE_COLUMNS)
-    return spark.read.parquet(target).select(*BRONZE_COLUMNS)
+            if i not in done:
+                lo = bounds["lo"] + i * width
+                batch = stage(bronze.filter(in_range("record_id", lo, lo + width - 1, True)))
+                merge_latest(batch, target, buckets, i)
+    claims = read_claims(spark, target)
+    return bronze.limit(0).select(*BRONZE_COLUMNS) if claims is None else claims
 
 
 def claims_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge claims_bronze into a fresh claims table in record_id batches."""
     root = new_run_folder(spark, "claims-upsert")
-    return upsert_in_batches(Tables(spark, folder).claims_bronze, f"{root}/claims",
-                             f"{root}/_progress")
+    return upsert_in_batches(Tables(spark, folder).claims_bronze, f"{root}/claims")
 
 
 # DuckDB reference SQL: the merged table equals deduplicating the staged rows at once.

@@ -4,19 +4,19 @@ Every row here is made up for the tests.
 """
 
 import datetime as dt
-import os
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from rxlake.sources import files
+from rxlake.sources import files, versions
 from rxlake.sources.incremental import append_in_batches, append_new_rows, load_daily_batches
 from rxlake.sources.landing import SALES_LANDING, LandingError, land
 from rxlake.sources.loads import RejectedFilesError, load_patient_files
 from rxlake.sources.patient_files import (PATIENT_HCP_FIELDS, read_lines_by_position,
                                           read_staged_text, stage_text_files, typed_with_check)
 from rxlake.sources.refresh import full_refresh
+from rxlake.sources.versions import read_current
 
 
 def _failing(df):
@@ -30,10 +30,9 @@ def test_full_refresh_keeps_old_contents_when_write_fails(spark, tmp_path):
     full_refresh(v1, target)
     with pytest.raises(Exception):
         full_refresh(_failing(spark.createDataFrame([(2, "b")], "k int, v string")), target)
-    assert [tuple(r) for r in spark.read.parquet(target).collect()] == [(1, "a")]
-    assert sorted(os.listdir(tmp_path)) == ["t"]
+    assert [tuple(r) for r in read_current(spark, target).collect()] == [(1, "a")]
     full_refresh(spark.createDataFrame([(3, "c"), (3, "c")], "k int, v string"), target)
-    assert spark.read.parquet(target).count() == 2
+    assert read_current(spark, target).count() == 2
 
 
 def test_stage_round_trip_with_awkward_values(spark, tmp_path):
@@ -63,7 +62,7 @@ def test_land_fills_omitted_measures_and_rejects_long_text(spark, tmp_path):
     too_long = df.withColumn("region", F.lit("R" * 51))
     with pytest.raises(LandingError):
         land(too_long, SALES_LANDING, target)
-    assert spark.read.parquet(target).first().region == "r"
+    assert read_current(spark, target).first().region == "r"
 
 
 def _write_csv(folder, name, lines):
@@ -124,17 +123,47 @@ def test_append_retry_adds_nothing(spark, tmp_path):
     assert spark.read.parquet(path).count() == 10
 
 
-def test_daily_batches_resume_after_stop(spark, tmp_path):
+def _stop_after(monkeypatch, steps):
+    """Let the n-th file operation from now on fail, as a killed job would."""
+    left = [steps]
+    for module, name in ((versions, "write_folder"), (files, "write_text"), (files, "rename")):
+        def step(*args, _run=getattr(module, name)):
+            left[0] -= 1
+            if left[0] < 0:
+                raise KeyboardInterrupt
+            return _run(*args)
+        monkeypatch.setattr(module, name, step)
+
+
+def test_stopped_refresh_keeps_one_whole_version(spark, tmp_path, monkeypatch):
+    target = str(tmp_path / "t")
+    full_refresh(spark.createDataFrame([(1,)], "k int"), target)
+    for steps in range(3):
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            _stop_after(patch, steps)
+            full_refresh(spark.createDataFrame([(2,), (3,)], "k int"), target)
+        assert [r.k for r in read_current(spark, target).collect()] == [1]
+
+
+def test_daily_load_resumes_after_a_stop_and_keeps_finished_days(spark, tmp_path, monkeypatch):
     schema = "k int, created_at timestamp_ntz"
     rows = spark.createDataFrame(
         [(i, dt.datetime(2025, 1 + i % 3, 1 + i % 5, 10)) for i in range(20)]
         + [(99, dt.datetime(2025, 1, 1)), (98, None)], schema)
-    target, progress = str(tmp_path / "t"), str(tmp_path / "p")
-    partial = load_daily_batches(rows, "created_at", target, progress, months_per_job=1,
-                                 max_jobs=2)
-    assert 0 < partial.count() < 22
-    full = load_daily_batches(rows, "created_at", target, progress, months_per_job=1)
-    assert full.exceptAll(rows).isEmpty() and rows.exceptAll(full).isEmpty()
-    again = load_daily_batches(rows, "created_at", target, progress, months_per_job=1)
-    assert again.count() == 22
-    assert files.exists(spark, progress)
+    target = str(tmp_path / "t")
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        _stop_after(patch, 4)  # in the middle of the second batch
+        load_daily_batches(rows, "created_at", target, days_per_job=5)
+    assert 0 < read_current(spark, target).count() < 22
+    for _ in range(2):
+        full = load_daily_batches(rows, "created_at", target, days_per_job=5)
+        assert sorted(r.k for r in full.collect()) == sorted(r.k for r in rows.collect())
+    later = spark.createDataFrame([(100, dt.datetime(2025, 6, 1))], schema)
+    assert load_daily_batches(later, "created_at", target).count() == 23
+
+
+def test_numbers_with_leading_zeros_load(spark):
+    line = {f: None for f in PATIENT_HCP_FIELDS} | {"age": "00000000050", "avg_lines_treated": "007.5"}
+    df = spark.createDataFrame([tuple(line.values())], ", ".join(f"{f} string" for f in line))
+    row = typed_with_check(df.select(F.lit("f").alias("source_file"), F.lit(2).alias("line_no"), "*")).first()
+    assert (row.age, float(row.avg_lines_treated), row.parse_ok) == (50, 7.5, True)

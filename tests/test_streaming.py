@@ -3,8 +3,9 @@
 import datetime as dt
 
 from rxlake.plans import claims
+from rxlake.sources import files
 from rxlake.streaming import jobs
-from rxlake.streaming.upsert import merge_latest, upsert_in_batches
+from rxlake.streaming.upsert import merge_latest, read_claims, upsert_in_batches
 
 D = dt.date
 
@@ -27,15 +28,27 @@ def _expected(spark):
     return claims.latest_versions(claims.stage(_bronze(spark, ROWS)))
 
 
-def test_upsert_resumes_and_replays_are_harmless(spark, tmp_path):
-    bronze = _bronze(spark, ROWS)
-    target, progress = str(tmp_path / "claims"), str(tmp_path / "progress")
-    upsert_in_batches(bronze, target, progress, batch_count=3, buckets=4, max_batches=1)
-    table = upsert_in_batches(bronze, target, progress, batch_count=3, buckets=4)
-    expected = _expected(spark)
+def test_upsert_loses_nothing_wherever_it_stops(spark, tmp_path, monkeypatch):
+    bronze, expected = _bronze(spark, ROWS), _expected(spark)
+    target = str(tmp_path / "claims")
+    stops = 0
+    for module, name in ((files, "write_text"), (files, "rename")):
+        for after in (True, False):
+            def stop(*args, _run=getattr(module, name), _after=after):
+                if _after:
+                    _run(*args)
+                raise KeyboardInterrupt
+            with monkeypatch.context() as patch:
+                patch.setattr(module, name, stop)
+                try:
+                    upsert_in_batches(bronze, target, batch_count=3, buckets=4)
+                except KeyboardInterrupt:
+                    stops += 1
+    assert stops
+    table = upsert_in_batches(bronze, target, batch_count=3, buckets=4)
     assert table.exceptAll(expected).isEmpty() and expected.exceptAll(table).isEmpty()
     merge_latest(claims.stage(bronze), target, 4)
-    again = spark.read.parquet(target).select(*claims.BRONZE_COLUMNS)
+    again = read_claims(spark, target)
     assert again.exceptAll(expected).isEmpty() and expected.exceptAll(again).isEmpty()
 
 
