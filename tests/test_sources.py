@@ -4,6 +4,7 @@ Every row here is made up for the tests.
 """
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
