@@ -225,8 +225,10 @@ def _gathered(values: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.nd
     return values[np.repeat(shift, count) + np.arange(count.sum())]
 
 
-#: One vocabulary per worker process, with the words it has met.
-vocabulary = lru_cache(maxsize=2)(Vocabulary)
+@lru_cache(maxsize=1)
+def vocabulary(text: str) -> Vocabulary:
+    """One vocabulary per worker process, which remembers the words it has met."""
+    return Vocabulary(text)
 
 
 def _vocabulary_text(path: str | None) -> str:
