@@ -29,7 +29,7 @@ DIMENSIONS = 12
 #: Words that decide about a text.
 TELLING_WORDS = 3
 #: Labelled texts, half of them toxic where there are as many, that training uses at most.
-TRAINING_TEXTS = 6000
+TRAINING_TEXTS = 4000
 
 STEP = 0.3
 WHOLE_ROUNDS = 2
@@ -38,6 +38,8 @@ LEAST_TEXTS = 4
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BLANK = 0x20
+#: Bytes of text for one training step, which bounds the driver's memory.
+_TRAINING_BYTES = 1 << 19
 
 
 class Subwords:
@@ -131,7 +133,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 12, seed: int = 7) ->
     rng = np.random.default_rng(seed)
     parts = []
     texts_with = np.zeros(BUCKETS, dtype=np.int64)
-    for row, part in chunks(texts):
+    for row, part in chunks(texts, _TRAINING_BYTES):
         words = WordChunk(part, fold_case=True)
         subwords = Subwords(words)
         parts.append((toxic[row:row + len(part)], words.first, subwords))

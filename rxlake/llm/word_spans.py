@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from rxlake.llm.packing import packed, unpacked
 from rxlake.llm.words import WordChunk, chunks, sequence_hashes
 from rxlake.tables import read_table
 
@@ -72,11 +73,14 @@ def _anchors(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _paths(docs: DataFrame, width: int) -> DataFrame:
-    """Stretches around the ``anchors`` listed with each document: anchor, doc_id, start, windows."""
+    """Stretches around the ``anchors`` listed with each document: anchor, doc_id, start, windows.
+
+    Half of a window's hash is enough to tell it from the others around the same anchor.
+    """
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             listed = batch.column(2)
-            for row, part in chunks(batch.column(1)):
+            for row, part in chunks(unpacked(batch.column(1))):
                 words = WordChunk(part)
                 anchor, text, first, windows = _stretches(words, width)
                 if not len(anchor):
@@ -96,10 +100,10 @@ def _paths(docs: DataFrame, width: int) -> DataFrame:
                     "anchor": anchor[keep], "doc_id": batch.column(0).take(pa.array(text[keep] + row)),
                     "start": pa.array(start.astype(np.int32)),
                     "windows": pa.ListArray.from_arrays(
-                        pa.array(np.concatenate([[0], np.cumsum(count)]).astype(np.int32)), pa.array(windows[inside]))})
+                        pa.array(np.concatenate([[0], np.cumsum(count)]).astype(np.int32)), pa.array(windows[inside].astype(np.int32)))})
 
     return docs.select("doc_id", "text", "anchors").mapInArrow(
-        follow, "anchor long, doc_id long, start int, windows array<long>")
+        follow, "anchor long, doc_id long, start int, windows array<int>")
 
 
 def repeated_spans(docs: DataFrame, width: int = PASSAGE_WORDS) -> DataFrame:
@@ -112,11 +116,11 @@ def repeated_spans(docs: DataFrame, width: int = PASSAGE_WORDS) -> DataFrame:
     shared = (_anchors(docs, width)
               .withColumn("low", F.min("doc_id").over(held)).withColumn("high", F.max("doc_id").over(held))
               .where("low < high").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")))
-    paths = (_paths(docs.join(shared, "doc_id"), width).withColumn("path", F.xxhash64("windows"))
+    paths = (_paths(packed(docs).join(shared, "doc_id"), width).withColumn("path", F.xxhash64("anchor", "windows"))
              .withColumn("branches", F.min("path").over(held) != F.max("path").over(held)))
     whole = F.array(F.struct(F.lit(0).alias("at"), F.col("path").alias("key"), F.size("windows").alias("length")))
     apart = F.transform("windows", lambda window, at: F.struct(
-        at.alias("at"), window.alias("key"), F.lit(1).alias("length")))
+        at.alias("at"), F.xxhash64("anchor", window).alias("key"), F.lit(1).alias("length")))
     pieces = paths.select("doc_id", "start", F.inline(F.when(F.col("branches"), apart).otherwise(whole)))
     return (pieces.withColumn("origin", F.min("doc_id").over(Window.partitionBy("key")))
             .where("origin < doc_id").select("doc_id", (F.col("start") + F.col("at")).alias("start"), "length"))
@@ -126,7 +130,7 @@ def _kept_words(docs: DataFrame, width: int, digest: bool) -> DataFrame:
     """Apply the ``spans`` listed with each document."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, part in chunks(batch.column(1)):
+            for row, part in chunks(unpacked(batch.column(1))):
                 words = WordChunk(part)
                 spans = batch.column(2).slice(row, len(part))
                 flat = spans.flatten()
@@ -164,7 +168,7 @@ def without_repeated_passages(docs: DataFrame, width: int = PASSAGE_WORDS, diges
     docs = docs.select("doc_id", "text")
     spans = (repeated_spans(docs, width).groupBy("doc_id")
              .agg(F.collect_list(F.struct("start", "length")).alias("spans")))
-    return _kept_words(docs.join(spans, "doc_id", "left"), width, digest)
+    return _kept_words(packed(docs).join(spans, "doc_id", "left"), width, digest)
 
 
 def documents_without_repeats(spark, folder: str) -> DataFrame:
