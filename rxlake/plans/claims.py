@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from rxlake.functions.numbers import ratio, round_ratio_half_up
 from rxlake.operators.ranking import latest_per_key, top_k
@@ -185,6 +186,19 @@ def claims_top_hospitals(spark: SparkSession, folder: str, k: int = 5) -> DataFr
     return top_k(per, [F.col("revenue").desc_nulls_last(), F.col("hospital_id").asc()], k)
 
 
+def revenue_by_doctor(paid_rows: DataFrame) -> DataFrame:
+    """Paid claims and revenue per hospital and doctor, with the share of the hospital's revenue."""
+    per = paid_rows.groupBy("hospital_id", "doctor_id").agg(
+        F.count(F.lit(1)).alias("claims"), F.sum("revenue").alias("revenue"))
+    hospital = F.sum("revenue").over(Window.partitionBy("hospital_id"))  # one row per doctor
+    return per.withColumn("hospital_share_pct", F.try_divide(
+        F.col("revenue").cast("double") * 100, hospital.cast("double")))
+
+
+def claims_revenue_by_doctor(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue_by_doctor(ClaimsFlow.from_folder(spark, folder).paid)
+
+
 def claims_top_patients(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     per = ClaimsFlow.from_folder(spark, folder).paid.groupBy("patient_id").agg(
         F.sum("revenue").alias("total_spend"))

@@ -69,3 +69,12 @@ def test_empty_bronze(spark):
     flow = _flow(spark, [])
     assert flow.paid.count() == 0
     assert c.drug_league(flow.paid).count() == 0
+
+
+def test_revenue_by_doctor_shares_its_hospital(spark):
+    rows = [("H1", "D1", 30), ("H1", "D1", None), ("H1", "D2", 10), ("H2", "D1", None), ("H3", "D3", 0)]
+    got = {(r.hospital_id, r.doctor_id): (r.claims, r.revenue, r.hospital_share_pct)
+           for r in c.revenue_by_doctor(spark.createDataFrame(
+               rows, "hospital_id string, doctor_id string, revenue bigint")).collect()}
+    assert got == {("H1", "D1"): (2, 30, 75.0), ("H1", "D2"): (1, 10, 25.0),
+                   ("H2", "D1"): (1, None, None), ("H3", "D3"): (1, 0, None)}
