@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from rxlake.functions.dates import month_start, sunday_week
 from rxlake.functions.numbers import ratio
 from rxlake.operators.joins import attach_null_safe
+from rxlake.sources.landing import CLAIMS_LANDING, CLAIMS_RULES, land_with_log
+from rxlake.sources.layers import LayerStore
 from rxlake.tables import Tables
 
 RAW_COLUMNS = ["claim_id", "patient_id", "provider_id", "payer_id", "drug_ndc", "fill_date",
@@ -39,6 +41,12 @@ def clean_claims(raw: DataFrame) -> DataFrame:
                       & F.col("drug_ndc").isNotNull() & (F.col("quantity") > 0))
 
 
+def repeated_claims(cleaned: DataFrame) -> DataFrame:
+    """Claim ids that stand on more than one row."""
+    return (cleaned.groupBy("claim_id").agg(F.count(F.lit(1)).alias("duplicate_count"))
+            .filter(F.col("duplicate_count") > 1))
+
+
 def drug_names(drug_master: DataFrame) -> DataFrame:
     """Package code to (drug, brand); equal names listed twice for one code count once."""
     return (drug_master.select(F.col("ndc_code").alias("drug_ndc"), "drug_name", "brand_name")
@@ -434,9 +442,7 @@ def rx_clean_claims(spark, folder):
 
 
 def rx_qc_duplicate_claims(spark, folder):
-    cleaned = clean_claims(Tables(spark, folder).rx_claims_raw)
-    return (cleaned.groupBy("claim_id").agg(F.count(F.lit(1)).alias("duplicate_count"))
-            .filter(F.col("duplicate_count") > 1))
+    return repeated_claims(clean_claims(Tables(spark, folder).rx_claims_raw))
 
 
 def rx_drug_mapping(spark, folder):
@@ -501,6 +507,36 @@ def rx_kpi_weekly(spark, folder):
     return _kpis(spark, folder).weekly()
 
 
+def rx_therapy_run(spark: SparkSession, folder: str, root: str | None = None, load_id: int = 1) -> DataFrame:
+    """Run the layered therapy flow, saving every layer, and return the weekly KPI table.
+
+    Later layers read the saved mapping instead of cleaning and naming the claims again.
+    """
+    t = Tables(spark, folder)
+    store = LayerStore(spark, root, "therapy-run")
+    landed = land_with_log(
+        spark, t.rx_claims_raw, CLAIMS_LANDING, CLAIMS_RULES, "rx_claims_raw", store.path("landing", "claims"),
+        store.path("quality", "landing_checks"), store.path("audit", "loads"), load_id, "rx_claims_raw.parquet")
+    flow = TherapyFlow(landed, t.drug_master)
+    cleaned = store.save(flow.cleaned, "staging", "rx_clean_claims")
+    store.save(repeated_claims(cleaned), "quality", "rx_qc_duplicate_claims")
+    flow.mapped = store.save(map_drugs(cleaned, t.drug_master), "staging", "rx_drug_mapping")
+    store.save(flow.fact.select(*FACT_COLUMNS), "fact", "rx_claims_fact")
+    store.save(patient_summary(flow.mapped), "fact", "rx_patient_fact")
+    store.save(rolling_monthly_counts(flow.mapped, 3), "intermediate", "rx_rolling_r3m")
+    store.save(rolling_monthly_counts(flow.mapped, 6), "intermediate", "rx_rolling_r6m")
+    stats = patient_drug_stats(flow.mapped)
+    store.save(stats.select("patient_id", "drug_name", "pdc"), "intermediate", "rx_adherence")
+    store.save(stats.select("patient_id", "drug_name", "persistent_flag"), "intermediate", "rx_persistence")
+    store.save(switch_flags(flow.mapped), "intermediate", "rx_switch_flag")
+    kpis = TherapyKpis(flow, t.geography_master, t.payer_master, t.provider_master)
+    store.save(kpis.volume(), "reporting", "rx_kpi_monthly_volume")
+    store.save(kpis.payer_mix(), "reporting", "rx_kpi_monthly_payer_mix")
+    store.save(kpis.outcomes(), "reporting", "rx_kpi_monthly_outcomes")
+    store.save(kpis.trends(), "reporting", "rx_kpi_monthly_trends")
+    return store.save(kpis.weekly(), "reporting", "rx_kpi_weekly")
+
+
 def rx_claims_quality_summary(spark, folder):
     return quality_summary(TherapyFlow.from_folder(spark, folder), Tables(spark, folder).drug_master)
 

@@ -1,4 +1,4 @@
-"""Merging arriving claim versions into a claims table that holds each claim's latest.
+"""Merging arriving claim versions into a table of each claim's latest, or of all versions.
 
 Claims are spread over buckets by a hash of claim_id, each in a folder of its own.  A batch
 rewrites the buckets it touches and then publishes, in one step, the folder of every bucket
@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rxlake.operators.ranking import latest_per_key
-from rxlake.plans.claims import BRONZE_COLUMNS, stage
+from rxlake.plans.claims import BRONZE_COLUMNS, latest_versions, stage
 from rxlake.session import new_run_folder
 from rxlake.sources import versions
 from rxlake.sources.incremental import in_range
@@ -26,10 +26,24 @@ def _bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64("claim_id"), F.lit(buckets)).cast("int")
 
 
-def merge_latest(batch: DataFrame, target: str, buckets: int, number: int | None = None) -> None:
-    """Upsert staged ``batch`` rows into ``target`` keeping the latest version per claim.
+def version_history(staged: DataFrame) -> DataFrame:
+    """Every version of each claim, numbered, with the day the next one replaced it.
 
-    ``number`` marks the batch as merged.  The number of buckets is fixed by the first merge.
+    Versions follow one another by claim_date, then record_id.  A row that arrives twice is
+    one version; one replaced on its own date was never current for a day.
+    """
+    versions_of = Window.partitionBy("claim_id").orderBy("claim_date", "record_id")
+    following = F.lead("record_id").over(versions_of)
+    return staged.dropDuplicates(["claim_id", "record_id"]).withColumns({
+        "version_no": F.row_number().over(versions_of), "valid_to": F.lead("claim_date").over(versions_of),
+        "is_current": following.isNull().cast("int")})
+
+
+def merge_batch(batch: DataFrame, target: str, buckets: int, number: int | None = None,
+                settle: Callable[[DataFrame], DataFrame] = latest_versions) -> None:
+    """Merge staged ``batch`` rows into ``target``; ``settle`` says what a bucket's rows become.
+
+    By default the latest version per claim stays.  ``number`` marks the batch as merged.  The number of buckets is fixed by the first merge.
     """
     spark = batch.sparkSession
     version, state = versions.current_state(spark, target)
@@ -43,7 +57,7 @@ def merge_latest(batch: DataFrame, target: str, buckets: int, number: int | None
         if old:
             current = versions.read_folders(spark, target, old).select(*BRONZE_COLUMNS)
             pieces = current.withColumn("bucket", _bucket(state["buckets"])).unionByName(keyed)
-        merged = latest_per_key(pieces, ["claim_id"], [F.col("claim_date"), F.col("record_id")])
+        merged = settle(pieces)
         folder = f"data-{uuid.uuid4().hex}"
         merged.write.partitionBy("bucket").parquet(f"{target}/{folder}")
         state["folder_of"] |= {str(b): f"{folder}/bucket={b}" for b in touched}
@@ -53,13 +67,14 @@ def merge_latest(batch: DataFrame, target: str, buckets: int, number: int | None
 
 
 def read_claims(spark: SparkSession, target: str) -> DataFrame | None:
-    """The latest version of every claim merged so far; None before the first."""
+    """The claims merged so far, as ``settle`` left them; None before the first."""
     folders = sorted(versions.current_state(spark, target)[1].get("folder_of", {}).values())
-    return versions.read_folders(spark, target, folders).select(*BRONZE_COLUMNS) if folders else None
+    return versions.read_folders(spark, target, folders).drop("bucket") if folders else None
 
 
 def upsert_in_batches(bronze: DataFrame, target: str, batch_count: int = 4,
-                      buckets: int = 32) -> DataFrame:
+                      buckets: int = 32,
+                      settle: Callable[[DataFrame], DataFrame] = latest_versions) -> DataFrame:
     """Merge ``bronze`` into ``target`` in record_id order, ``batch_count`` fixed-width
     record_id ranges; rows lacking claim_date or quantity are ignored."""
     spark = bronze.sparkSession
@@ -71,9 +86,11 @@ def upsert_in_batches(bronze: DataFrame, target: str, batch_count: int = 4,
             if i not in done:
                 lo = bounds["lo"] + i * width
                 batch = stage(bronze.filter(in_range("record_id", lo, lo + width - 1, True)))
-                merge_latest(batch, target, buckets, i)
+                merge_batch(batch, target, buckets, i, settle)
     claims = read_claims(spark, target)
-    return bronze.limit(0).select(*BRONZE_COLUMNS) if claims is None else claims
+    if claims is None:
+        return settle(bronze.limit(0).select(*BRONZE_COLUMNS, _bucket(buckets).alias("bucket"))).drop("bucket")
+    return claims
 
 
 def claims_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,9 +99,21 @@ def claims_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return upsert_in_batches(Tables(spark, folder).claims_bronze, f"{root}/claims")
 
 
+def claims_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the history of all claim versions in a fresh table, in record_id batches."""
+    root = new_run_folder(spark, "claims-history")
+    return upsert_in_batches(Tables(spark, folder).claims_bronze, f"{root}/claims", settle=version_history)
+
+
 # DuckDB reference SQL: the merged table equals deduplicating the staged rows at once.
 LATEST_CLAIMS_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY claim_date DESC, record_id DESC) AS rn
   FROM claims_bronze WHERE claim_date IS NOT NULL AND quantity IS NOT NULL)
 WHERE rn = 1"""
+
+VERSION_HISTORY_SQL = """
+SELECT *, row_number() OVER versions_of AS version_no, lead(claim_date) OVER versions_of AS valid_to,
+       (row_number() OVER versions_of = count(*) OVER (PARTITION BY claim_id))::INT AS is_current
+FROM claims_bronze WHERE claim_date IS NOT NULL AND quantity IS NOT NULL
+WINDOW versions_of AS (PARTITION BY claim_id ORDER BY claim_date, record_id)"""

@@ -5,7 +5,9 @@ import datetime as dt
 from rxlake.plans import claims
 from rxlake.sources import files
 from rxlake.streaming import jobs
-from rxlake.streaming.upsert import merge_latest, read_claims, upsert_in_batches
+from rxlake.streaming.upsert import (VERSION_HISTORY_SQL, claims_version_history, merge_batch, read_claims,
+                                     upsert_in_batches, version_history)
+from tests.compare import assert_same
 
 D = dt.date
 
@@ -47,11 +49,29 @@ def test_upsert_loses_nothing_wherever_it_stops(spark, tmp_path, monkeypatch):
     assert stops
     table = upsert_in_batches(bronze, target, batch_count=3, buckets=4)
     assert table.exceptAll(expected).isEmpty() and expected.exceptAll(table).isEmpty()
-    merge_latest(claims.stage(bronze), target, 4)
+    merge_batch(claims.stage(bronze), target, 4)
     again = read_claims(spark, target)
     assert again.exceptAll(expected).isEmpty() and expected.exceptAll(again).isEmpty()
 
 
+def test_history_takes_in_late_and_repeated_versions(spark, tmp_path):
+    target = str(tmp_path / "history")
+    bronze = _bronze(spark, ROWS)
+    table = upsert_in_batches(bronze, target, batch_count=3, buckets=4, settle=version_history)
+    columns = ["claim_id", "record_id", "version_no", "valid_to", "is_current"]
+    expected = [("A", 4, 1, D(2024, 1, 5), 0), ("A", 1, 2, None, 1),
+                ("B", 2, 1, D(2024, 1, 3), 0), ("B", 3, 2, D(2024, 1, 3), 0), ("B", 6, 3, None, 1)]
+    order = ["claim_id", "version_no"]
+    assert [tuple(r) for r in table.select(*columns).orderBy(*order).collect()] == expected
+    merge_batch(claims.stage(bronze), target, 4, settle=version_history)
+    again = read_claims(spark, target).select(*columns).orderBy(*order)
+    assert [tuple(r) for r in again.collect()] == expected
+
+
+def test_history_of_small_tables(spark, sf001):
+    assert_same(claims_version_history(spark, sf001), sf001, VERSION_HISTORY_SQL)
+
+
 def test_stream_restart_with_late_versions(spark, tmp_path):
     source, cp, log = str(tmp_path / "in"), str(tmp_path / "cp"), str(tmp_path / "log")
     _bronze(spark, ROWS[:3]).coalesce(1).write.mode("append").parquet(source)

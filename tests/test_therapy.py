@@ -6,6 +6,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from rxlake.plans import therapy as t
+from rxlake.sources.layers import LayerStore
+from tests.compare import assert_same
 
 RAW = ("claim_id bigint, patient_id bigint, provider_id bigint, payer_id bigint, drug_ndc string, "
        "fill_date date, days_supply int, quantity int, cost decimal(18,2), service_code string, "
@@ -97,3 +99,15 @@ def test_result_stable_under_repartition(spark, sf001):
     geo = spark.read.parquet(f"{sf001}/geography_master.parquet")
     b = t.TherapyKpis(t.TherapyFlow(raw, master), geo).volume()
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_layered_run_saves_what_the_single_jobs_return(spark, sf001, tmp_path):
+    assert_same(t.rx_therapy_run(spark, sf001, str(tmp_path)), sf001, t.KPI_WEEKLY_SQL, tol=1e-7)
+    store = LayerStore(spark, str(tmp_path))
+    for layer, name, sql in (
+            ("staging", "rx_drug_mapping", t.DRUG_MAPPING_SQL), ("fact", "rx_claims_fact", t.CLAIMS_FACT_SQL),
+            ("quality", "rx_qc_duplicate_claims", t.DUPLICATE_CLAIM_IDS_SQL),
+            ("intermediate", "rx_switch_flag", t.SWITCH_FLAG_SQL),
+            ("reporting", "rx_kpi_monthly_outcomes", t.KPI_OUTCOMES_SQL)):
+        assert_same(store.read(layer, name), sf001, sql, tol=1e-7)
+    assert [r.status for r in spark.read.parquet(store.path("audit", "loads")).collect()] == ["LOADED"]
