@@ -111,6 +111,12 @@ def _announced_parts(values: np.ndarray, owner: np.ndarray, weight: np.ndarray,
     return holder[chosen], signature[chosen]
 
 
+def _set_classes(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A hash of each whole set ``values[first[i]:first[i + 1]]``."""
+    ends = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values), dtype=np.uint64)])
+    return mix(ends[first[1:]] - ends[first[:-1]] + mix(np.diff(first))).view(np.int64)
+
+
 def _bitmap(values: np.ndarray) -> bytes:
     """A set as bits, one per shingle hash; several may share a bit."""
     out = np.zeros(_BITMAP_BITS, dtype=np.uint8)
@@ -138,8 +144,7 @@ def _profiles(docs: DataFrame, counts: np.ndarray, width: int, percent: int) ->
                 total = rows.stop - rows.start
                 first = np.searchsorted(owner, np.arange(total + 1))
                 sizes = np.diff(first)
-                ends = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values), dtype=np.uint64)])
-                group = mix(ends[first[1:]] - ends[first[:-1]] + mix(sizes)).view(np.int64)
+                group = _set_classes(values, first)
                 weight = rarity[(values >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
                 common = np.bincount(owner, 48 - weight, total) / np.maximum(sizes, 1)
                 new = np.zeros(total, dtype=bool)
@@ -240,13 +245,19 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _set_arrays(docs: DataFrame, width: int) -> DataFrame:
+    """``class, shingles`` of the texts that have the class they are listed with.
+
+    Where doc_ids repeat, other texts may come along with the one that is wanted.
+    """
     def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, values, owner in shingle_sets(batch.column(1), width):
                 first = np.searchsorted(owner, np.arange(rows.stop - rows.start + 1))
+                wanted = batch.column(0)[rows.start:rows.stop].to_numpy()
+                at = np.flatnonzero(_set_classes(values, first) == wanted)
                 yield pa.RecordBatch.from_pydict({
-                    "class": batch.column(0)[rows.start:rows.stop],
-                    "shingles": pa.array([values[i:j].tobytes() for i, j in zip(first, first[1:])], pa.binary())})
+                    "class": wanted[at],
+                    "shingles": pa.array([values[first[i]:first[i + 1]].tobytes() for i in at], pa.binary())})
 
     return docs.select("class", "text").mapInArrow(arrays, "class long, shingles binary")
 

@@ -81,6 +81,13 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert near_duplicate_groups(_empty(docs)).count() == 0
 
 
+def test_texts_under_one_id_are_not_taken_for_each_other(spark):
+    first, second = _text(90), _text(90)
+    rows = [(1, first), (1, second), (2, _changed(first, 60)), (3, _changed(second, 60)), (4, _text(90))]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "component_id")
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
+
+
 def test_passages_of_earlier_documents_are_removed(docs):
     first, texts = {}, {doc_id: _words(text) for doc_id, text, *_ in CORPUS}
     for doc_id in sorted(texts):
