@@ -8,9 +8,8 @@ not paid disappears even if an older version was paid.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from rxlake.functions.numbers import ratio, round_ratio_half_up
 from rxlake.operators.ranking import latest_per_key, top_k
@@ -26,9 +25,14 @@ ENRICHED_COLUMNS = BRONZE_COLUMNS + DRUG_ATTRIBUTES + DIAGNOSIS_ATTRIBUTES
 
 # ---------------------------------------------------------------- layer transforms
 
+def is_complete() -> Column:
+    """Whether a bronze row has the claim_date and quantity that later layers need."""
+    return F.col("claim_date").isNotNull() & F.col("quantity").isNotNull()
+
+
 def stage(bronze: DataFrame) -> DataFrame:
     """Bronze rows with claim_date and quantity present; everything else unchanged."""
-    return bronze.filter(F.col("claim_date").isNotNull() & F.col("quantity").isNotNull())
+    return bronze.filter(is_complete())
 
 
 def latest_versions(staged: DataFrame) -> DataFrame:
@@ -224,18 +228,22 @@ def claims_duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def claims_layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts through the layers in one row; bronze >= staged >= dedup >= paid."""
+    """Row counts through the layers in one row; bronze >= staged >= dedup >= paid.
+
+    One aggregate per claim id counts every layer but the last.
+    """
     flow = ClaimsFlow.from_folder(spark, folder)
-    return flow.bronze.agg(
-        F.count(F.lit(1)).alias("bronze_rows"),
-        F.count_distinct("claim_id").alias("__ids")).select(
-        "bronze_rows",
-        _count(flow.staged).alias("staged_rows"),
-        _count(flow.fact).alias("dedup_rows"),
-        _count(flow.paid).alias("paid_rows"),
+    per_claim = flow.bronze.groupBy("claim_id").agg(
+        F.count(F.lit(1)).alias("__bronze"), F.count_if(is_complete()).alias("__staged"))
+    counts = per_claim.agg(
+        F.coalesce(F.sum("__bronze"), F.lit(0)).alias("bronze_rows"),
+        F.coalesce(F.sum("__staged"), F.lit(0)).alias("staged_rows"),
+        F.count_if(F.col("__staged") > 0).alias("dedup_rows"), F.count("claim_id").alias("__ids"))
+    # one row each
+    return counts.join(flow.paid.agg(F.count(F.lit(1)).alias("paid_rows"))).select(
+        "bronze_rows", "staged_rows", "dedup_rows", "paid_rows",
         (F.col("bronze_rows") - F.col("__ids")).alias("duplicate_count"),
-        ((F.lit(1.0) - ratio(_count(flow.paid), F.col("bronze_rows"))) * 100)
-        .alias("data_loss_pct"))
+        ((F.lit(1.0) - ratio("paid_rows", "bronze_rows")) * 100).alias("data_loss_pct"))
 
 
 def claims_revenue_run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -247,16 +255,16 @@ def claims_revenue_run(spark: SparkSession, folder: str, root: str | None = None
     """
     t = Tables(spark, folder)
     store = LayerStore(spark, root, "claims-run")
-    staged = store.save(stage(t.claims_bronze), "bronze", "stg_claims")
-    fact = store.save(latest_versions(staged), "silver", "fact_claims")
-    enriched = store.save(enrich(fact, t.drug_ref, t.icd_ref), "silver", "fact_enriched")
-    paid_rows = store.save(paid_with_totals(paid(enriched)), "silver", "int_claims")
+    staged = store.save(stage(t.claims_bronze), "bronze", "claims_stage")
+    fact = store.save(latest_versions(staged), "silver", "claims_dedup_latest")
+    enriched = store.save(enrich(fact, t.drug_ref, t.icd_ref), "silver", "claims_enrich")
+    paid_rows = store.save(paid_with_totals(paid(enriched)), "silver", "claims_paid_revenue")
     store.save(t.claims_bronze.agg(F.count(F.lit(1)).alias("bronze"))
-               .select("bronze", _count(fact).alias("fact")), "quality", "row_counts")
+               .select("bronze", _count(fact).alias("fact")), "quality", "claims_qc_row_counts")
     store.save(enriched.filter(F.col("drug_name").isNull() | F.col("disease_name").isNull()),
-               "quality", "orphan_lookups")
-    store.save(status_rule_violations(fact), "quality", "status_rule")
-    return store.save(drug_league(paid_rows), "gold", "rpt_claims_kpi")
+               "quality", "claims_qc_orphans")
+    store.save(status_rule_violations(fact), "quality", "claims_qc_status_rule")
+    return store.save(drug_league(paid_rows), "gold", "claims_drug_kpi")
 
 
 # ---------------------------------------------------------------- DuckDB reference SQL

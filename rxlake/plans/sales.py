@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxlake.functions.dates import month_start
@@ -86,34 +86,31 @@ def rolling_metrics(monthly: DataFrame, ytd_name: str = "ytd") -> DataFrame:
             .drop("__year"))
 
 
+def drug_type(targets: Sequence[str] = DEFAULT_TARGETS) -> Column:
+    return F.when(F.col("drug_name").isin(list(targets)), "TARGET").otherwise("COMPETITOR")
+
+
 def drug_master(cleaned: DataFrame, targets: Sequence[str] = DEFAULT_TARGETS) -> DataFrame:
-    return cleaned.select("drug_name").distinct().withColumn(
-        "drug_type",
-        F.when(F.col("drug_name").isin(list(targets)), "TARGET").otherwise("COMPETITOR"))
+    return cleaned.select("drug_name").distinct().withColumn("drug_type", drug_type(targets))
 
 
-def business_view(rolling: DataFrame, drugs: DataFrame, providers: DataFrame) -> DataFrame:
+def business_view(rolling: DataFrame, providers: DataFrame,
+                  targets: Sequence[str] = DEFAULT_TARGETS) -> DataFrame:
     """Rolling rows with drug type, repeated once per provider of the drug and region.
 
-    Equi-joins, so a null drug or region matches nothing and its row stays once.  Written
-    as providers joined to the monthly rows, plus the monthly rows with no provider: the
-    monthly side (one row per month, drug and region, bounded by the calendar) is the one
-    adaptive execution broadcasts, and the provider side, which grows with the data, is
-    streamed without a shuffle on the few drug and region keys.
+    Both tables come from the same feed, so every named drug and region has provider rows;
+    rows with a null drug or region match nothing and stay once.  The monthly side (bounded by
+    the calendar) is small enough to broadcast, which leaves the provider side, which grows
+    with the data, without a shuffle on the few drug and region keys.
     """
-    monthly = rolling.join(drugs, "drug_name", "left").select(
+    monthly = rolling.select(
         "month", "drug_name", "region", "total_trx", "total_nrx", "total_cbnrx", "total_sales",
-        "r3m", "r6m", "ytd", "year_total", "drug_type")
-    p = providers.select("drug_name", "region", "npi", "rank_trx", "rank_sales")
-    matched = p.join(monthly, ["drug_name", "region"], "inner")
-    alone = monthly.join(p.select("drug_name", "region").distinct(), ["drug_name", "region"],
-                         "left_anti").select(
-        "*", F.lit(None).cast("string").alias("npi"), F.lit(None).cast("int").alias("rank_trx"),
-        F.lit(None).cast("int").alias("rank_sales"))
-    columns = ["month", "drug_name", "region", "total_trx", "total_nrx", "total_cbnrx",
-               "total_sales", "r3m", "r6m", "ytd", "year_total", "drug_type", "npi", "rank_trx",
-               "rank_sales"]
-    return matched.select(*columns).unionByName(alone.select(*columns))
+        "r3m", "r6m", "ytd", "year_total",
+        F.when(F.col("drug_name").isNotNull(), drug_type(targets)).alias("drug_type"))
+    ranks = providers.select("drug_name", "region", "npi", "rank_trx", "rank_sales")
+    matched = monthly.join(ranks, ["drug_name", "region"]).select(*monthly.columns, "npi", "rank_trx", "rank_sales")
+    alone = monthly.where(F.col("drug_name").isNull() | F.col("region").isNull())
+    return matched.unionByName(alone, allowMissingColumns=True)
 
 
 def portfolio_summary(monthly: DataFrame, drugs: DataFrame) -> DataFrame:
@@ -255,8 +252,7 @@ def sales_provider_master(spark, folder):
 
 def sales_business_view(spark, folder):
     cleaned = _cleaned(spark, folder)
-    return business_view(rolling_metrics(monthly_fact(cleaned)), drug_master(cleaned),
-                         provider_fact(cleaned))
+    return business_view(rolling_metrics(monthly_fact(cleaned)), provider_fact(cleaned))
 
 
 def sales_portfolio_summary(spark, folder):
@@ -277,23 +273,23 @@ def sales_analytics_run(spark: SparkSession, folder: str, root: str | None = Non
     """
     raw = Tables(spark, folder).rx_sales_raw
     store = LayerStore(spark, root, "sales-run")
-    store.save(daily_totals(raw), "staging", "daily_agg")
-    cleaned = store.save(clean(raw), "staging", "clean_sales")
-    store.save(qc_nulls(cleaned), "quality", "qc_nulls")
-    store.save(qc_duplicates(cleaned), "quality", "qc_duplicates")
-    store.save(qc_negatives(cleaned), "quality", "qc_negatives")
-    store.save(qc_outliers(cleaned), "quality", "qc_outliers")
-    store.save(qc_missing_npi(cleaned), "quality", "qc_missing_npi")
-    store.save(qc_region_coverage(cleaned), "quality", "qc_region_coverage")
-    monthly = store.save(monthly_fact(cleaned), "fact", "monthly_fact")
-    providers = store.save(provider_fact(cleaned), "fact", "provider_fact")
-    rolling = store.save(rolling_metrics(monthly), "intermediate", "rolling_metrics")
-    drugs = store.save(drug_master(cleaned), "master", "drug_mdm")
-    store.save(cleaned.select("region").distinct(), "master", "region_mdm")
-    store.save(cleaned.select("npi").distinct(), "master", "provider_mdm")
-    store.save(business_view(rolling, drugs, providers), "business", "oncology_sales")
-    store.save(portfolio_summary(monthly, drugs), "business", "portfolio_summary")
-    return store.save(monthly_kpis(monthly), "reporting", "kpi_monthly")
+    store.save(daily_totals(raw), "staging", "sales_daily_agg")
+    cleaned = store.save(clean(raw), "staging", "sales_clean")
+    store.save(qc_nulls(cleaned), "quality", "sales_qc_nulls")
+    store.save(qc_duplicates(cleaned), "quality", "sales_qc_duplicates")
+    store.save(qc_negatives(cleaned), "quality", "sales_qc_negatives")
+    store.save(qc_outliers(cleaned), "quality", "sales_qc_outliers")
+    store.save(qc_missing_npi(cleaned), "quality", "sales_qc_missing_npi")
+    store.save(qc_region_coverage(cleaned), "quality", "sales_qc_region_coverage")
+    monthly = store.save(monthly_fact(cleaned), "fact", "sales_monthly_fact")
+    providers = store.save(provider_fact(cleaned), "fact", "sales_provider_fact")
+    rolling = store.save(rolling_metrics(monthly), "intermediate", "sales_rolling_metrics")
+    drugs = store.save(drug_master(cleaned), "master", "sales_drug_master")
+    store.save(cleaned.select("region").distinct(), "master", "sales_region_master")
+    store.save(cleaned.select("npi").distinct(), "master", "sales_provider_master")
+    store.save(business_view(rolling, providers), "business", "sales_business_view")
+    store.save(portfolio_summary(monthly, drugs), "business", "sales_portfolio_summary")
+    return store.save(monthly_kpis(monthly), "reporting", "sales_kpi_monthly")
 
 
 # ---------------------------------------------------------------- DuckDB reference SQL

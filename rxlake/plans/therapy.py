@@ -1,12 +1,11 @@
 """Patient therapy: clean claims, name drugs, mark new starts, and compute adherence,
 persistence, switching and the monthly and weekly KPI tables.
 
-Patient-level values (first claim, supply over span, first competitor fill) come from one
-grouped aggregate per patient and drug, partially aggregated before its shuffle; no window
-ever holds all of one patient's claims.  The claim-level fact table meets them through one
-null-safe join.  The KPI tables never join detail claims: claims are reduced to one row per
-group and patient first, and those rows meet the per-pair values, so every shuffle of detail
-rows is preceded by map-side aggregation.
+The claim-level fact table marks new starts in one window per patient and drug.  Patient-level
+values (first claim, supply over span, first competitor fill) come from one grouped aggregate
+per patient and drug, partially aggregated before its shuffle.  The KPI tables never join
+detail claims: claims are reduced to one row per group and patient first, and those rows meet
+the per-pair values.
 """
 
 from __future__ import annotations
@@ -60,89 +59,51 @@ def map_drugs(cleaned: DataFrame, drug_master: DataFrame) -> DataFrame:
                                                           "brand_name")
 
 
+# Order of the claims of a patient and drug, nulls first; the other columns settle ties.
 _FIRST_KEYS = ["fill_date", "claim_id", "created_at"]
-_FIRST_KEY_FIELDS = [f for c in _FIRST_KEYS for f in (f"{c}_known", c)]
 _TIE_KEYS = ["provider_id", "payer_id", "quantity", "days_supply", "cost", "drug_ndc",
              "service_code", "brand_name"]
 
 
-def _first_key() -> Column:
-    """Order of claims within a patient and drug: fill_date, claim_id, created_at
-    ascending, nulls first (a false null flag sorts before true)."""
-    parts = []
-    for c in _FIRST_KEYS:
-        parts += [F.col(c).isNotNull().alias(f"{c}_known"), F.col(c).alias(c)]
-    return F.struct(*parts)
-
-
 def patient_drug_values(mapped: DataFrame, competitors: Sequence[str] = DEFAULT_COMPETITORS,
                         min_days: int = PERSISTENCE_DAYS) -> DataFrame:
-    """One row per patient and drug (null drug is a group) with everything the claim rows
-    need: the first claim's order key, first and last fill, claims, supply, pdc,
-    persistence, and the patient's first competitor fill.
+    """One row per patient and drug (null drug is a group): the first claim, first and last
+    fill, claims, supply, pdc, persistence, and the patient's first competitor fill.
 
-    Grouped aggregates with partial aggregation before each shuffle, so a patient with
-    very many claims is reduced map-side; the competitor step runs on these per-drug rows.
+    The claims are reduced map-side; the competitor step is a window over what is left, at
+    most one row per drug of a patient.
     """
     per = mapped.groupBy("patient_id", "drug_name").agg(
-        F.min(F.struct(*[_first_key()[f].alias(f) for f in _FIRST_KEY_FIELDS],
-                       F.col("provider_id").alias("provider_id"))).alias("__first"),
+        F.min(F.struct(*_FIRST_KEYS, "provider_id")).alias("__first"),
         F.min("fill_date").alias("first_fill_date"), F.max("fill_date").alias("last_fill_date"),
         F.count(F.lit(1)).alias("claims"), F.sum("days_supply").alias("total_days_supply"))
-    competitor = (per.filter(F.col("drug_name").isin(list(competitors)))
-                  .groupBy("patient_id").agg(F.min("first_fill_date").alias("first_competitor_fill")))
+    competitor_fill = F.when(F.col("drug_name").isin(list(competitors)), F.col("first_fill_date"))
     span = F.datediff("last_fill_date", "first_fill_date")
-    return per.join(competitor, "patient_id", "left").withColumns({
+    return per.withColumns({
+        "first_competitor_fill": F.min(competitor_fill).over(Window.partitionBy("patient_id")),
         "pdc": F.try_divide(F.col("total_days_supply").cast("double"), span.cast("double")),
         "persistent_flag": F.when(span >= min_days, 1).otherwise(0)})
 
 
-def claims_with_values(mapped: DataFrame, target: str = DEFAULT_TARGET,
-                       competitors: Sequence[str] = DEFAULT_COMPETITORS,
-                       min_days: int = PERSISTENCE_DAYS) -> DataFrame:
-    """Claim rows with claim_type (New for each patient and drug's first claim, else
-    Refill), the pair's pdc and persistence, and switched for target-drug claims (a
-    competitor fill strictly before this claim's fill date).
-
-    The claims meet the per-pair values in one null-safe join, where adaptive execution
-    can split a hot key on the claim side.  Only rows tied with their pair's first key
-    (one per pair, more for exact repeats) pass through the small window that picks one
-    New among them.
-    """
-    values = patient_drug_values(mapped, competitors, min_days).select(
-        F.col("patient_id").alias("__p"), F.col("drug_name").alias("__d"), "__first", "pdc",
-        F.col("persistent_flag").alias("persistent"), "first_competitor_fill")
-    joined = mapped.join(values, (mapped["patient_id"] == values["__p"])
-                         & mapped["drug_name"].eqNullSafe(values["__d"]), "left")
-    joined = joined.drop("__p", "__d").withColumns({
-        "__candidate": _first_key() == F.struct(
-            *[F.col("__first")[f].alias(f) for f in _FIRST_KEY_FIELDS]),
-        "switched": F.when(F.col("drug_name") == target,
-                           F.when(F.col("fill_date") > F.col("first_competitor_fill"), 1)
-                           .otherwise(0))})
-    tie = Window.partitionBy("patient_id", "drug_name", *_FIRST_KEYS).orderBy(
-        *[F.col(c).asc_nulls_first() for c in _TIE_KEYS])
-    firsts = joined.filter(F.col("__candidate")).withColumn(
-        "claim_type", F.when(F.row_number().over(tie) == 1, "New").otherwise("Refill"))
-    others = joined.filter(~F.col("__candidate")).withColumn("claim_type", F.lit("Refill"))
-    return firsts.unionByName(others).drop("__candidate", "__first", "first_competitor_fill")
+def mark_new_starts(mapped: DataFrame) -> DataFrame:
+    """Add claim_type: New for the first claim of each patient and drug, else Refill."""
+    first = Window.partitionBy("patient_id", "drug_name").orderBy(
+        *[F.col(c).asc_nulls_first() for c in _FIRST_KEYS + _TIE_KEYS])
+    return mapped.withColumn("claim_type", F.when(F.row_number().over(first) == 1, "New").otherwise("Refill"))
 
 
 class TherapyFlow:
     """The lazy therapy layers over given raw claims and drug master."""
 
-    def __init__(self, raw: DataFrame, drug_master: DataFrame,
-                 target: str = DEFAULT_TARGET,
-                 competitors: Sequence[str] = DEFAULT_COMPETITORS):
+    def __init__(self, raw: DataFrame, drug_master: DataFrame):
         self.raw = raw
         self.cleaned = clean_claims(raw)
         self.mapped = map_drugs(self.cleaned, drug_master)
-        self.target, self.competitors = target, competitors
 
     @property
     def fact(self) -> DataFrame:
-        """Fact claims: mapped claims with claim_type and the patient-level values."""
-        return claims_with_values(self.mapped, self.target, self.competitors)
+        """Fact claims: mapped claims with claim_type."""
+        return mark_new_starts(self.mapped)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "TherapyFlow":
@@ -316,8 +277,7 @@ class TherapyKpis:
 
     def payer_mix(self) -> DataFrame:
         payers = self.payers.select("payer_id", "payer_type")
-        rows = (with_state(self.flow.mapped, self.geography).join(payers, "payer_id", "left")
-                .withColumns({"year": F.year("fill_date"), "month": F.month("fill_date")}))
+        rows = self._monthly_rows().join(payers, "payer_id", "left")
 
         def share(kind: str) -> Column:
             return (F.lit(100.0) * F.count_if(F.col("payer_type") == kind)
@@ -328,47 +288,41 @@ class TherapyKpis:
             share("Medicare").alias("payer_medicare_pct"),
             share("Medicaid").alias("payer_medicaid_pct"))
 
-    def _trend_columns(self, groups: DataFrame, monthly_claims: DataFrame,
-                       providers: DataFrame) -> DataFrame:
+    def _trend_columns(self, groups: DataFrame) -> DataFrame:
         """Add rolling claim means, patient growth and provider adoption to group rows.
 
-        ``groups`` has one row per month group with ``unique_patients``; ``monthly_claims``
-        one row per drug and month with its claim count ``__n`` (all states); ``providers``
-        one row per group with ``__providers``.  All windows run on these aggregated rows.
+        ``groups`` has one row per month group with ``total_claims``, ``unique_patients`` and
+        ``__providers``.  All windows run on these aggregated rows.
         """
-        series = Window.partitionBy("drug_name").orderBy("year", "month")
-        rolling = monthly_claims.filter(F.col("drug_name").isNotNull()
-                                        & F.col("year").isNotNull()).select(
-            "drug_name", "year", "month",
-            F.avg("__n").over(series.rowsBetween(-2, 0)).alias("r3m_claims_avg"),
-            F.avg("__n").over(series.rowsBetween(-5, 0)).alias("r6m_claims_avg"))
-        index = F.col("year") * 12 + F.col("month")
-        cell = Window.partitionBy("drug_name", "state", F.col("year").isNull()).orderBy(index)
         dated = F.col("year").isNotNull()
+        index = F.col("year") * 12 + F.col("month")
+        drug = Window.partitionBy("drug_name", dated)
+        groups = groups.withColumn("__nth", F.dense_rank().over(drug.orderBy(index)))
+
+        def rolling(months: int) -> Column:
+            """Mean claims of a month, all states together, over the drug's latest months with claims."""
+            claims = F.sum("total_claims").over(drug.orderBy("__nth").rangeBetween(1 - months, 0))
+            return F.when(dated & F.col("drug_name").isNotNull(), claims / F.least("__nth", F.lit(months)))
+
+        cell = Window.partitionBy("drug_name", "state", dated).orderBy(index)
         year_ago = F.max("unique_patients").over(cell.rangeBetween(-12, -12))
         previous = F.lag("unique_patients").over(cell)
+
+        def growth(before: Column) -> Column:
+            return F.when(dated, F.try_divide((F.col("unique_patients") - before).cast("double"),
+                                              before.cast("double")))
+
         n_providers = self.providers.select(F.count(F.lit(1))).scalar()
-        return (attach_null_safe(groups, providers, _MONTH_GROUP)
-                .join(rolling, ["drug_name", "year", "month"], "left")
-                .withColumns({
-                    "yoy_patient_growth": F.when(dated, F.try_divide(
-                        (F.col("unique_patients") - year_ago).cast("double"),
-                        year_ago.cast("double"))),
-                    "mom_patient_growth": F.when(dated, F.try_divide(
-                        (F.col("unique_patients") - previous).cast("double"),
-                        previous.cast("double"))),
-                    "provider_adoption_rate": ratio(F.col("__providers"), n_providers)}))
-
-    def _providers(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_MONTH_GROUP).agg(F.count_distinct("provider_id").alias("__providers"))
+        return groups.withColumns({
+            "r3m_claims_avg": rolling(3), "r6m_claims_avg": rolling(6),
+            "yoy_patient_growth": growth(year_ago), "mom_patient_growth": growth(previous),
+            "provider_adoption_rate": ratio(F.col("__providers"), n_providers)})
 
     def trends(self) -> DataFrame:
-        rows = with_state(self.flow.mapped, self.geography).withColumns(
-            {"year": F.year("fill_date"), "month": F.month("fill_date")})
-        groups = rows.groupBy(*_MONTH_GROUP).agg(
-            F.count_distinct("patient_id").alias("unique_patients"))
-        per_drug = rows.groupBy("drug_name", "year", "month").agg(F.count(F.lit(1)).alias("__n"))
-        return self._trend_columns(groups, per_drug, self._providers(rows)).select(
+        groups = self._monthly_rows().groupBy(*_MONTH_GROUP).agg(
+            F.count(F.lit(1)).alias("total_claims"), F.count_distinct("patient_id").alias("unique_patients"),
+            F.count_distinct("provider_id").alias("__providers"))
+        return self._trend_columns(groups).select(
             *_MONTH_GROUP, "unique_patients", "r3m_claims_avg", "r6m_claims_avg",
             "yoy_patient_growth", "mom_patient_growth", "provider_adoption_rate")
 
@@ -381,9 +335,8 @@ class TherapyKpis:
         payers = self.payers.select("payer_id", "payer_type")
         located = self._monthly_rows()
         rolled = self._monthly_rollup(located.join(payers, "payer_id", "left"), payer_counts=True)
-        per_drug = rolled.groupBy("drug_name", "year", "month").agg(
-            F.sum("total_claims").alias("__n"))
-        out = self._trend_columns(rolled, per_drug, self._providers(located))
+        providers = located.groupBy(*_MONTH_GROUP).agg(F.count_distinct("provider_id").alias("__providers"))
+        out = self._trend_columns(attach_null_safe(rolled, providers, _MONTH_GROUP))
 
         def share(kind: str):
             return (F.lit(100.0) * F.col(f"__payer_{kind}") / F.col("total_claims"))

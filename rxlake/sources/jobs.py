@@ -46,7 +46,7 @@ def io_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     feed = Tables(spark, folder).patient_hcp_feed.select(*PATIENT_HCP_FIELDS)
     root = new_run_folder(spark, "feed-refresh")
     staged = stage_text_files(feed, f"{root}/staging/patient_hcp")
-    target = f"{root}/warehouse/pharma_patient_hcp"
+    target = f"{root}/warehouse/patient_hcp"
     return full_refresh(read_staged_text(spark, staged), target)
 
 
@@ -54,11 +54,11 @@ def io_materialize_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Save the latest claim versions in the silver layer (created if missing)."""
     store = LayerStore(spark, run_name="layers")
     fact = latest_versions(stage(Tables(spark, folder).claims_bronze))
-    return store.save(fact, "silver", "fact_claims")
+    return store.save(fact, "silver", "claims_dedup_latest")
 
 
 def io_land_typed(spark: SparkSession, folder: str) -> DataFrame:
-    target = f"{new_run_folder(spark, 'sales-landing')}/raw_sales"
+    target = f"{new_run_folder(spark, 'sales-landing')}/sales"
     return land(Tables(spark, folder).rx_sales_raw, SALES_LANDING, target)
 
 
@@ -73,8 +73,8 @@ def rx_claims_landing(spark: SparkSession, folder: str, load_id: int = 1,
                       load_time: dt.datetime | None = None) -> DataFrame:
     root = new_run_folder(spark, "claims-landing")
     return land_with_log(spark, Tables(spark, folder).rx_claims_raw, CLAIMS_LANDING,
-                         CLAIMS_RULES, "rx_claims_raw", f"{root}/landing/raw_claims_rx",
-                         f"{root}/quality/landing_checks", f"{root}/audit/blob_qc_log",
+                         CLAIMS_RULES, "rx_claims_raw", f"{root}/landing/claims",
+                         f"{root}/quality/landing_checks", f"{root}/audit/loads",
                          load_id, "rx_claims_raw.parquet", load_time)
 
 

@@ -5,6 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from rxlake.plans import claims as c
+from rxlake.sources.layers import LayerStore
+from tests.compare import assert_same
 
 BRONZE = ("record_id bigint, patient_id string, claim_id string, claim_date date, drug_code string, "
           "icd_code string, quantity bigint, price bigint, doctor_id string, hospital_id string, "
@@ -78,3 +80,15 @@ def test_revenue_by_doctor_shares_its_hospital(spark):
                rows, "hospital_id string, doctor_id string, revenue bigint")).collect()}
     assert got == {("H1", "D1"): (2, 30, 75.0), ("H1", "D2"): (1, 10, 25.0),
                    ("H2", "D1"): (1, None, None), ("H3", "D3"): (1, 0, None)}
+
+
+def test_layered_run_saves_what_the_single_jobs_return(spark, sf001, tmp_path):
+    assert_same(c.claims_revenue_run(spark, sf001, str(tmp_path)), sf001, c.DRUG_LEAGUE_SQL, tol=1e-7)
+    store = LayerStore(spark, str(tmp_path))
+    for layer, job, sql in (
+            ("bronze", "claims_stage", c.STAGED_CLAIMS_SQL), ("silver", "claims_dedup_latest", c.LATEST_CLAIMS_SQL),
+            ("silver", "claims_enrich", c.ENRICHED_CLAIMS_SQL), ("silver", "claims_paid_revenue", c.PAID_WITH_TOTALS_SQL),
+            ("quality", "claims_qc_row_counts", c.LAYER_ROW_COUNTS_SQL),
+            ("quality", "claims_qc_orphans", c.ORPHAN_CLAIMS_SQL),
+            ("quality", "claims_qc_status_rule", c.STATUS_RULE_SQL)):
+        assert_same(store.read(layer, job), sf001, sql, tol=1e-7)

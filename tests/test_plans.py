@@ -2,7 +2,7 @@
 
 import pytest
 
-from rxlake.plans import claims, therapy, workforce
+from rxlake.plans import claims, sales, therapy, workforce
 from tests.test_reference_sql import CASES
 
 
@@ -33,11 +33,14 @@ def test_masters_are_broadcast_and_scans_pruned(spark, sf001):
     assert scan and "doctor_id" not in scan[0] and "patient_id" not in scan[0]
 
 
-def test_therapy_has_no_window_over_whole_patients(spark, sf001):
-    plan = _plan(therapy.rx_kpi_monthly_volume(spark, sf001))
-    windows = [line for line in plan.splitlines() if line.strip().startswith("+- Window [")
-               or line.strip().startswith("Window [")]
-    assert all("fill_date" in w for w in windows)
+@pytest.mark.parametrize("job,table,most", [
+    (therapy.rx_claims_fact, "rx_claims_raw", 1), (therapy.rx_patient_drug_summary, "rx_claims_raw", 1),
+    (therapy.rx_kpi_weekly, "rx_claims_raw", 2), (therapy.rx_kpi_monthly_trends, "rx_claims_raw", 1),
+    (therapy.rx_kpi_monthly, "rx_claims_raw", 3), (sales.sales_business_view, "rx_sales_raw", 3),
+    (claims.claims_layer_reconciliation, "claims_bronze", 2)], ids=lambda x: getattr(x, "__name__", None))
+def test_main_table_is_read_few_times(spark, sf001, job, table, most):
+    scans = [line for line in _plan(job(spark, sf001)).splitlines() if "FileScan" in line and table in line]
+    assert 1 <= len(scans) <= most
 
 
 def test_punch_windows_are_per_day(spark, sf001):

@@ -6,6 +6,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from rxlake.plans import sales as s
+from rxlake.sources.layers import LayerStore
+from tests.compare import assert_same
 
 RAW = ("patient_id string, drug_name string, trx decimal(10,2), nrx decimal(10,2), "
        "cbnrx decimal(10,2), sales_value decimal(12,2), txn_date date, npi string, region string")
@@ -89,8 +91,27 @@ def test_business_view_one_row_per_provider_month(spark):
             for t, d, n in [(3, D(2024, 1, 1), "N1"), (1, D(2024, 1, 2), "N2"),
                             (2, D(2024, 2, 1), "N1")]]
     cleaned = s.clean(_raw(spark, rows))
-    view = s.business_view(s.rolling_metrics(s.monthly_fact(cleaned)), s.drug_master(cleaned),
-                           s.provider_fact(cleaned))
+    view = s.business_view(s.rolling_metrics(s.monthly_fact(cleaned)), s.provider_fact(cleaned))
     assert view.count() == 4
     ranks = {(r.npi, r.rank_trx) for r in view.collect()}
     assert ranks == {("N1", 1), ("N2", 2)}
+
+
+def test_layered_run_saves_what_the_single_jobs_return(spark, sf001, tmp_path):
+    assert_same(s.sales_analytics_run(spark, sf001, str(tmp_path)), sf001, s.SALES_KPI_SQL, tol=1e-7)
+    store = LayerStore(spark, str(tmp_path))
+    for layer, job, sql in (
+            ("staging", "sales_daily_agg", s.DAILY_TOTALS_SQL), ("staging", "sales_clean", s.CLEAN_SALES_SQL),
+            ("quality", "sales_qc_nulls", s.NULL_PROFILE_SQL),
+            ("quality", "sales_qc_duplicates", s.DUPLICATE_SALES_KEYS_SQL),
+            ("quality", "sales_qc_negatives", s.NEGATIVE_SALES_SQL),
+            ("quality", "sales_qc_outliers", s.OUTLIER_SALES_SQL),
+            ("quality", "sales_qc_missing_npi", s.MISSING_NPI_SQL),
+            ("quality", "sales_qc_region_coverage", s.THIN_REGIONS_SQL),
+            ("fact", "sales_monthly_fact", s.MONTHLY_SALES_SQL), ("fact", "sales_provider_fact", s.PROVIDER_SALES_SQL),
+            ("intermediate", "sales_rolling_metrics", s.ROLLING_SALES_SQL),
+            ("master", "sales_drug_master", s.SALES_DRUGS_SQL), ("master", "sales_region_master", s.SALES_REGIONS_SQL),
+            ("master", "sales_provider_master", s.SALES_PROVIDERS_SQL),
+            ("business", "sales_business_view", s.BUSINESS_VIEW_SQL),
+            ("business", "sales_portfolio_summary", s.PORTFOLIO_SQL)):
+        assert_same(store.read(layer, job), sf001, sql, tol=1e-7)

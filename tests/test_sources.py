@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rxlake.sources import files, versions
 from rxlake.sources.incremental import append_in_batches, append_new_rows, load_daily_batches
-from rxlake.sources.landing import SALES_LANDING, LandingError, land
+from rxlake.sources.landing import SALES_LANDING, SALES_RULES, LandingError, land, land_with_log
 from rxlake.sources.loads import RejectedFilesError, load_patient_files
 from rxlake.sources.patient_files import (PATIENT_HCP_FIELDS, read_lines_by_position,
                                           read_staged_text, stage_text_files, typed_with_check)
@@ -66,6 +66,25 @@ def test_land_fills_omitted_measures_and_rejects_long_text(spark, tmp_path):
     assert read_current(spark, target).first().region == "r"
 
 
+def test_landing_logs_each_load_and_reports_its_checks(spark, tmp_path):
+    target, checks, log = (str(tmp_path / name) for name in ("sales", "checks", "loads"))
+    df = spark.createDataFrame(
+        [("p1", "d", dt.date(2024, 1, 1), "r"), ("p1", "d", dt.date(2024, 1, 1), "r"), (None, "d", dt.date(2024, 1, 1), "r")],
+        "patient_id string, drug_name string, txn_date date, region string")
+
+    def run(load_id, rows):
+        return land_with_log(spark, rows, SALES_LANDING, SALES_RULES, "sales", target, checks, log, load_id, "feed.csv")
+
+    assert run(1, df).count() == 3
+    found = {r.rule: r.violations for r in read_current(spark, checks).collect()}
+    assert found["not_null(patient_id)"] == 1 and found["primary_key(patient_id,txn_date,drug_name)"] == 3
+    with pytest.raises(LandingError):
+        run(2, df.withColumn("region", F.lit("R" * 51)))
+    assert {(r.load_id, r.file_name, r.row_count, r.status) for r in spark.read.parquet(log).collect()} == {
+        (1, "feed.csv", 3, "LOADED"), (2, "feed.csv", 0, "FAILED")}
+    assert read_current(spark, target).count() == 3
+
+
 def _write_csv(folder, name, lines):
     folder.mkdir(exist_ok=True)
     (folder / name).write_text("\r\n".join(lines) + "\r\n", encoding="utf-8")

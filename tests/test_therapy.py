@@ -111,3 +111,35 @@ def test_layered_run_saves_what_the_single_jobs_return(spark, sf001, tmp_path):
             ("reporting", "rx_kpi_monthly_outcomes", t.KPI_OUTCOMES_SQL)):
         assert_same(store.read(layer, name), sf001, sql, tol=1e-7)
     assert [r.status for r in spark.read.parquet(store.path("audit", "loads")).collect()] == ["LOADED"]
+
+
+def test_monthly_and_weekly_measures_of_a_few_claims(spark):
+    flow = _flow(spark, [
+        (1, 1, "K1", D(2024, 1, 1), 30), (2, 1, "O1", D(2024, 1, 10), 30), (3, 1, "O1", D(2024, 4, 20), 40),
+        (4, 2, "O1", D(2024, 1, 11), 30), (5, 2, "O1", D(2024, 2, 5), 30), (6, 3, "O1", D(2025, 1, 5), 30)])
+    flow.mapped = flow.mapped.withColumn("payer_id", F.when(F.col("claim_id") == 4, 2).otherwise(1))
+    geography = spark.createDataFrame([(7, "TX")], "provider_id bigint, state string")
+    payers = spark.createDataFrame([(1, "Commercial"), (2, "Medicare")], "payer_id bigint, payer_type string")
+    kpis = t.TherapyKpis(flow, geography, payers, spark.range(4))
+
+    def target(df, *keys):
+        return {tuple(r[k] for k in keys): r for r in df.where("drug_name = 'ORVANTIB'").collect()}
+
+    mix = target(kpis.payer_mix(), "year", "month")[2024, 1]
+    assert (mix.payer_commercial_pct, mix.payer_medicare_pct, mix.payer_medicaid_pct) == (50, 50, 0)
+
+    for trends in (target(kpis.trends(), "year", "month"), target(kpis.monthly(), "year", "month")):
+        assert {m: (r.r3m_claims_avg, r.r6m_claims_avg, r.yoy_patient_growth, r.mom_patient_growth)
+                for m, r in trends.items()} == {
+            (2024, 1): (2, 2, None, None), (2024, 2): (1.5, 1.5, None, -0.5),
+            (2024, 4): (4 / 3, 4 / 3, None, 0), (2025, 1): (1, 1.25, -0.5, 0)}
+        assert {r.provider_adoption_rate for r in trends.values()} == {0.25}
+
+    week = target(kpis.weekly(), "year", "week")[2024, 2]
+    assert (week.total_claims, week.unique_patients, week.new_patient_starts, week.refill_rate) == (2, 2, 2, 0)
+    assert abs(week.adherence_pdc - (70 / 101 + 60 / 25) / 2) < 1e-12
+    assert (week.persistence_rate, week.switch_rate) == (0.5, 0.5)
+
+    counts = target(t.rolling_monthly_counts(flow.mapped, 3), "month_start")
+    assert {m: (r.claims_r3m, r.rolling_r3m_avg) for (m,), r in counts.items()} == {
+        D(2024, 1, 1): (2, 2), D(2024, 2, 1): (1, 1.5), D(2024, 4, 1): (1, 4 / 3), D(2025, 1, 1): (1, 1)}
