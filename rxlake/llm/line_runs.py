@@ -19,8 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
+from rxlake.llm.storage import saved
 from rxlake.llm.words import WordChunk, chunks, mix
 from rxlake.tables import read_table
 
@@ -97,13 +97,13 @@ def _line_runs(docs: DataFrame, least: int) -> DataFrame:
 
 def _repeated_runs(docs: DataFrame, least: int) -> DataFrame:
     """``doc_id, from, till``: runs of lines that also begin at an earlier place."""
+    runs = saved(_line_runs(docs, least), "line-runs")
     position = F.struct("doc_id", "from")
-    by_print, by_run = Window.partitionBy("fingerprint"), Window.partitionBy("fingerprint", "run")
-    return (_line_runs(docs, least)
-            .withColumn("low", F.min(position).over(by_print)).withColumn("high", F.max(position).over(by_print))
-            .where("low < high")
-            .withColumn("origin", F.min(position).over(by_run))
-            .where(F.col("origin") < position).select("doc_id", "from", "till"))
+    # minima are taken before the shuffle, and the join can split a frequent run over many tasks
+    repeated = (runs.groupBy("fingerprint", "run").agg(F.min(position).alias("origin"), F.max(position).alias("last"))
+                .where("origin < last").select("fingerprint", "run", "origin"))
+    return (runs.join(repeated, ["fingerprint", "run"]).where(F.col("origin") < position)
+            .select("doc_id", "from", "till"))
 
 
 def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
