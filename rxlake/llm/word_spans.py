@@ -75,7 +75,8 @@ def _anchors(docs: DataFrame, width: int) -> DataFrame:
 def _paths(docs: DataFrame, width: int) -> DataFrame:
     """Stretches around the ``anchors`` listed with each document: anchor, doc_id, start, windows.
 
-    Half of a window's hash is enough to tell it from the others around the same anchor.
+    Windows are known by their full 64-bit hash: nothing compares their words afterwards, and a
+    common anchor has far too many windows for half of it.
     """
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,10 +101,10 @@ def _paths(docs: DataFrame, width: int) -> DataFrame:
                     "anchor": anchor[keep], "doc_id": batch.column(0).take(pa.array(text[keep] + row)),
                     "start": pa.array(start.astype(np.int32)),
                     "windows": pa.ListArray.from_arrays(
-                        pa.array(np.concatenate([[0], np.cumsum(count)]).astype(np.int32)), pa.array(windows[inside].astype(np.int32)))})
+                        pa.array(np.concatenate([[0], np.cumsum(count)]).astype(np.int32)), pa.array(windows[inside]))})
 
     return docs.select("doc_id", "text", "anchors").mapInArrow(
-        follow, "anchor long, doc_id long, start int, windows array<int>")
+        follow, "anchor long, doc_id long, start int, windows array<long>")
 
 
 def repeated_spans(docs: DataFrame, width: int = PASSAGE_WORDS) -> DataFrame:
@@ -116,14 +117,16 @@ def repeated_spans(docs: DataFrame, width: int = PASSAGE_WORDS) -> DataFrame:
     shared = (_anchors(docs, width)
               .withColumn("low", F.min("doc_id").over(held)).withColumn("high", F.max("doc_id").over(held))
               .where("low < high").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")))
-    paths = (_paths(packed(docs).join(shared, "doc_id"), width).withColumn("path", F.xxhash64("anchor", "windows"))
+    # dealt out first, so that the hashes of whole paths are not written for the shuffle
+    paths = (_paths(packed(docs).join(shared, "doc_id"), width).repartition("anchor")
+             .withColumn("path", F.xxhash64("windows"))
              .withColumn("branches", F.min("path").over(held) != F.max("path").over(held)))
-    whole = F.array(F.struct(F.lit(0).alias("at"), F.col("path").alias("key"), F.size("windows").alias("length")))
+    whole = F.array(F.struct("start", F.col("path").alias("key"), F.size("windows").alias("length")))
     apart = F.transform("windows", lambda window, at: F.struct(
-        at.alias("at"), F.xxhash64("anchor", window).alias("key"), F.lit(1).alias("length")))
-    pieces = paths.select("doc_id", "start", F.inline(F.when(F.col("branches"), apart).otherwise(whole)))
+        (F.col("start") + at).alias("start"), window.alias("key"), F.lit(1).alias("length")))
+    pieces = paths.select("doc_id", F.inline(F.when(F.col("branches"), apart).otherwise(whole)))
     return (pieces.withColumn("origin", F.min("doc_id").over(Window.partitionBy("key")))
-            .where("origin < doc_id").select("doc_id", (F.col("start") + F.col("at")).alias("start"), "length"))
+            .where("origin < doc_id").select("doc_id", "start", "length"))
 
 
 def _kept_words(docs: DataFrame, width: int, digest: bool) -> DataFrame:

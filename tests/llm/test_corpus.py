@@ -21,6 +21,7 @@ from rxlake.llm.line_runs import without_repeated_lines
 from rxlake.llm.ngram_join import near_duplicate_groups
 from rxlake.llm.toxicity import fit
 from rxlake.llm.vector_search import top_products
+from rxlake.llm.words import WordChunk, sequence_hashes
 
 RANDOM = random.Random(5)
 WORDS = ["".join(RANDOM.choices("abcdefgh", k=4)) for _ in range(400)]
@@ -105,6 +106,17 @@ def test_passages_of_earlier_documents_are_removed(docs):
     assert word_spans.without_repeated_passages(_empty(docs)).count() == 0
 
 
+def test_passages_are_told_apart_by_their_whole_hash(spark):
+    # made up and searched for: two passages around the same five words, hashes alike in their lower half
+    texts = ["dune slate ocean pine pine jetty delta heath kelp amber birch inlet grove",
+             "larch heath north cliff pine jetty delta heath kelp vale birch yarrow birch"]
+    words = WordChunk(pa.array(texts))
+    one, other = sequence_hashes(words.hashes(), words.first, 13)[0].tolist()
+    assert one != other and one % 2**32 == other % 2**32
+    got = word_spans.without_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: (r.n_removed, r.kept) for r in got.collect()} == {i: (0, t) for i, t in enumerate(texts)}
+
+
 def test_later_runs_of_lines_are_removed(spark):
     a, b, c = _text(12), _text(12), _text(30)
     rows = [(1, f"{a}\n{b}\nshort\n\n{c}"), (2, f"start\n{a}\n\n{b}\nshort\nend"), (3, a), (4, f"{c}\n{c}"), (5, None),
