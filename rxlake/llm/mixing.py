@@ -3,8 +3,9 @@
 The mix is a sequence of slots, each filled by one block of words.  Slot ``i`` takes the
 source under the point ``frac(i * golden ratio)`` of the cumulative target weights, so every
 stretch of the mix holds all sources in proportion, with none of the clumps of random draws.
-A source's documents are shuffled by hash and laid end to end in blocks of equal length; its
-slots take the blocks in that order and begin again when they are used up.
+A source's documents are shuffled by hash and laid end to end; its slots take blocks of equal
+length in that order and begin again when the documents are used up.  The last block is cut,
+or a closing slot added, so that each source gives exactly its target, however long a block is.
 """
 
 from __future__ import annotations
@@ -62,11 +63,13 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = WEIGHTS,
                     F.least(F.col("limit"), F.col("common") * F.col("weight")).alias("target")))
 
 
-def schedule(targets: DataFrame, slots: int = SLOTS, max_passes: int = MAX_PASSES) -> DataFrame:
-    """The mix in order: ``slot, source, rank, block_words, block, blocks``.
+def schedule(targets: DataFrame, slots: int = SLOTS) -> DataFrame:
+    """The mix in order: ``slot, source, first_word, words``.
 
-    ``rank`` counts a source's slots from 0; ``block`` is the one it takes of the source's
-    ``blocks``, each of ``block_words`` words.
+    A slot takes ``words`` words of its source from ``first_word`` on, counted in the source's
+    shuffled order and going on from its beginning at the end.  The words of a source's slots
+    add up to its target, rounded.  What the evenly spread slots leave of it, a few blocks at
+    most, comes in one closing slot per source at the end of the mix.
     """
     every = Window.partitionBy()
     order = Window.orderBy(F.col("source").asc_nulls_last())
@@ -77,17 +80,21 @@ def schedule(targets: DataFrame, slots: int = SLOTS, max_passes: int = MAX_PASSE
              .withColumn("high", F.when(F.lead("high").over(order).isNull(), F.lit(1.0)).otherwise(F.col("high")))
              .withColumn("block_words", F.greatest(F.lit(1), F.ceil(F.col("total") / slots)))
              .withColumn("length", F.ceil(F.col("total") / F.col("block_words")))
-             .withColumn("blocks", F.ceil(F.col("source_size") / F.col("block_words")))
-             .withColumn("cell", F.explode(F.sequence(
-                 F.floor(F.col("low") * _CELLS), F.least(F.floor(F.col("high") * _CELLS), F.lit(_CELLS - 1))))))
+             .withColumn("closing_slot", F.col("length") + F.row_number().over(order) - 1))
+    by_cell = spans.withColumn("cell", F.explode(F.sequence(
+        F.floor(F.col("low") * _CELLS), F.least(F.floor(F.col("high") * _CELLS), F.lit(_CELLS - 1)))))
     points = (targets.sparkSession.range(slots)
               .select(F.col("id").alias("slot"), ((F.col("id") + 0.5) * _GOLDEN % 1.0).alias("point"))
               .withColumn("cell", F.floor(F.col("point") * _CELLS)))
+    columns = ["source", "source_size", "target", "block_words", "closing_slot"]
+    spread = points.join(by_cell, "cell").where("slot < length and point >= low and point < high").select("slot", *columns)
     own = Window.partitionBy("source").orderBy("slot")
-    return (points.join(spans, "cell").where("slot < length and point >= low and point < high")
-            .withColumn("rank", (F.row_number().over(own) - 1).cast("long"))
-            .where(F.col("rank") < F.col("blocks") * max_passes)
-            .select("slot", "source", "rank", "block_words", F.expr("rank % blocks").alias("block"), "blocks"))
+    left = F.round("target").cast("long") - F.col("begin")
+    return (spread.union(spans.select(F.col("closing_slot").alias("slot"), *columns))
+            .withColumn("begin", (F.row_number().over(own) - 1) * F.col("block_words"))
+            .withColumn("words", F.when(F.col("slot") == F.col("closing_slot"), left)
+                        .otherwise(F.least(F.col("block_words"), left)))
+            .where("words > 0").select("slot", "source", F.expr("begin % source_size").alias("first_word"), "words"))
 
 
 def _laid_out(docs: DataFrame) -> DataFrame:
@@ -117,15 +124,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, max_passes: i
     sized = saved(docs.select("doc_id", "source", word_count("text").alias("size")), "document-sizes")
     targets = saved(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
                                    weights, max_passes), "source-targets")
-    # blocks are taken in order, so a source's slots say it all: whole passes, then the first blocks
-    drawn = (schedule(targets, slots, max_passes).groupBy("source")
-             .agg(F.count("*").alias("slots"), F.first("blocks").alias("blocks"),
-                  F.first("block_words").alias("block_words"))
-             .select(F.col("source").alias("drawn"), F.expr("slots div blocks").alias("passes"),
-                     F.expr("(slots % blocks) * block_words").alias("rest")))
+    # words are taken in order, so their number says it all: whole passes, then the first words
+    drawn = schedule(targets, slots).groupBy(F.col("source").alias("drawn")).agg(F.sum("words").alias("words"))
     sources = (targets.join(drawn, F.col("source").eqNullSafe(F.col("drawn")), "left")
                .select(F.col("source").alias("named"), "source_size", "target",
-                       F.coalesce("passes", F.lit(0)).alias("passes"), F.coalesce("rest", F.lit(0)).alias("rest")))
+                       F.coalesce(F.expr("words div source_size"), F.lit(0)).alias("passes"),
+                       F.coalesce(F.expr("words % source_size"), F.lit(0)).alias("rest")))
     begun = F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - F.col("start")))
     return (_laid_out(sized).join(sources, F.col("source").eqNullSafe(F.col("named")))
             .select("doc_id", "size", "source_size", "target",

@@ -198,10 +198,17 @@ def test_mix_reaches_its_targets(spark):
         assert r["size"] == len(_words(text)) and r.source_size == sizes[source] and 0 <= r.taken <= 3 * r["size"]
         assert r.target == pytest.approx(target[source])
         taken[source] = taken.get(source, 0) + r.taken
-    assert all(abs(taken[s] - target[s]) <= 5 for s in order)
+    assert all(abs(taken[s] - target[s]) <= 1 for s in order)
     again = mixing.mix_sources(docs.repartition(7))
     assert {r.doc_id: r.taken for r in again.collect()} == {i: r.taken for i, r in got.items()}
     assert mixing.mix_sources(_empty(docs)).count() == 0
+    # blocks longer than a small source
+    for slots in (7, 50):
+        coarse = dict.fromkeys(order, 0)
+        for r in mixing.mix_sources(docs, slots=slots).join(docs.select("doc_id", "source"), "doc_id").collect():
+            assert 0 <= r.taken <= 3 * r["size"]
+            coarse[r.source] += r.taken
+        assert all(abs(coarse[s] - target[s]) <= 1 for s in order)
 
 
 def test_license_sentences_must_follow_in_order(spark):
