@@ -26,6 +26,8 @@ from rxlake.tables import read_table
 
 #: Words that a run of repeated lines holds at least: longer than a heading or a stock phrase.
 LEAST_WORDS = 20
+#: Words that make a single line a run of its own, whatever stands around it.
+LINE_WORDS = 8
 
 _LINE_FEED = 0x0A
 
@@ -55,34 +57,39 @@ class Lines:
         self.number = line[at] - np.searchsorted(feeds, words.text_start[text[at]])
 
 
-def _windows(hashes: np.ndarray, words: np.ndarray, least: int) -> list[tuple[int, int, int, int]]:
+def _windows(hashes: np.ndarray, words: np.ndarray, least: int, alone: int) -> list[tuple[int, int, int, int]]:
     """Fingerprint, first and last line, and hash of each smallest run with enough words.
 
-    For every line the shortest such run that begins there, and the shortest that ends there.
+    Every line of ``alone`` words, and for every line the shortest run of ``least`` words that
+    begins there and the shortest that ends there.
     """
     total = np.concatenate([[0], np.cumsum(words)])
-    if total[-1] < least:
+    if total[-1] < min(least, alone):
         return []
     count = len(words)
     end = np.searchsorted(total, total[:-1] + least)  # one past the last line
     begin = np.searchsorted(total, total[1:] - least, side="right") - 1
     spans = {(i, int(e)) for i, e in enumerate(end) if e <= count}
     spans |= {(int(b), i + 1) for i, b in enumerate(begin) if b >= 0}
+    # where every line is a run of its own, longer runs repeat only if all their lines do
+    short = np.concatenate([[0], np.cumsum(words < alone)])
+    spans = {(low, high) for low, high in spans if short[high] > short[low]}
+    spans |= {(i, i + 1) for i in np.flatnonzero(words >= alone).tolist()}
     signed, out = hashes.view(np.int64), []
     for low, high in sorted(spans):
-        smallest = int(hashes[low:int(end[low])].min().view(np.int64))
+        smallest = int(hashes[low:min(int(end[low]), high)].min().view(np.int64))
         run = int(signed[low]) if high == low + 1 else hash(tuple(signed[low:high].tolist()))
         out.append((smallest, low, high - 1, run))
     return out
 
 
-def _line_runs(docs: DataFrame, least: int) -> DataFrame:
+def _line_runs(docs: DataFrame, least: int, alone: int) -> DataFrame:
     def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, part in chunks(batch.column(1)):
                 lines, owner, found = Lines(part), [], []
                 for at, (low, high) in enumerate(zip(lines.first, lines.first[1:])):
-                    runs = _windows(lines.hashes[low:high], lines.words[low:high], least)
+                    runs = _windows(lines.hashes[low:high], lines.words[low:high], least, alone)
                     owner += [at + row] * len(runs)
                     found += runs
                 columns = np.array(found, dtype=np.int64).reshape(-1, 4).T
@@ -95,9 +102,9 @@ def _line_runs(docs: DataFrame, least: int) -> DataFrame:
         winnow, "doc_id long, fingerprint long, from int, till int, run long")
 
 
-def _repeated_runs(docs: DataFrame, least: int) -> DataFrame:
+def _repeated_runs(docs: DataFrame, least: int, alone: int) -> DataFrame:
     """``doc_id, from, till``: runs of lines that also begin at an earlier place."""
-    runs = saved(_line_runs(docs, least), "line-runs")
+    runs = saved(_line_runs(docs, least, alone), "line-runs")
     position = F.struct("doc_id", "from")
     # minima are taken before the shuffle, and the join can split a frequent run over many tasks
     repeated = (runs.groupBy("fingerprint", "run").agg(F.min(position).alias("origin"), F.max(position).alias("last"))
@@ -106,17 +113,17 @@ def _repeated_runs(docs: DataFrame, least: int) -> DataFrame:
             .select("doc_id", "from", "till"))
 
 
-def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, line_words: int = LINE_WORDS) -> DataFrame:
     """Delete runs of lines that stand earlier: in a smaller doc_id, or further up.
 
     Adds ``n_lines`` (lines with words) and ``n_removed`` to the columns of
     ``docs(doc_id, text, ...)`` and replaces ``text`` by what is left; columns that already
-    have these names are replaced.  A run has at least ``least_words`` words; lines are equal
-    if their words are.  Blank lines do not interrupt a run and go with the line before them.
+    have these names are replaced.  A run has at least ``least_words`` words, or is a single
+    line of at least ``line_words``; lines are equal if their words are.  Blank lines do not interrupt a run and go with the line before them.
     Texts without a repeated run stay as they are, null and empty ones too.
     """
     docs = docs.drop("n_lines", "n_removed")
-    runs = (_repeated_runs(docs.where("doc_id is not null"), least_words)
+    runs = (_repeated_runs(docs.where("doc_id is not null"), least_words, line_words)
             .groupBy(F.col("doc_id").alias("run_doc"))
             .agg(F.collect_set(F.struct("from", "till")).alias("repeated_runs")))
     joined = docs.join(runs, F.col("doc_id") == F.col("run_doc"), "left").drop("run_doc")

@@ -118,13 +118,16 @@ def test_passages_are_told_apart_by_their_whole_hash(spark):
 
 
 def test_later_runs_of_lines_are_removed(spark):
-    a, b, c = _text(12), _text(12), _text(30)
+    a, b, c = _text(12), _text(8), _text(30)
+    d, e, f = _text(7), _text(7), _text(7)  # too short to count alone
     rows = [(1, f"{a}\n{b}\nshort\n\n{c}"), (2, f"start\n{a}\n\n{b}\nshort\nend"), (3, a), (4, f"{c}\n{c}"), (5, None),
-            (6, ""), (7, f"{b}\n{a}")]
+            (6, ""), (7, f"{b}\n{a}"), (8, f"{d}\n{e}\n{f}"), (9, f"{e}\n{d}"), (10, f"{f}\n{d}\n{e}\n{f}\nend"),
+            (11, f"other\n{a}\nneighbours\n{d}")]
     got = {r.doc_id: (r.n_lines, r.n_removed, r.text)
            for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got == {1: (4, 0, rows[0][1]), 2: (5, 3, "start\nend"), 3: (1, 0, a), 4: (2, 2, ""), 5: (0, 0, None),
-                   6: (0, 0, ""), 7: (2, 0, rows[6][1])}
+    assert got == {1: (4, 0, rows[0][1]), 2: (5, 3, "start\nend"), 3: (1, 1, ""), 4: (2, 2, ""), 5: (0, 0, None),
+                   6: (0, 0, ""), 7: (2, 2, ""), 8: (3, 0, rows[7][1]), 9: (2, 0, rows[8][1]), 10: (5, 3, f"{f}\nend"),
+                   11: (4, 1, f"other\nneighbours\n{d}")}
 
 
 def test_tokens_equal_the_public_tokenizer(spark):
