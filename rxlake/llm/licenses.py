@@ -11,17 +11,36 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from rxlake.tables import read_table
 
+
+def _or_later(name: str, title: str, version: str) -> list[tuple[str, tuple[str, ...]]]:
+    """The notice of a GNU licence, with either mark before the version."""
+    return [(f"{name}-or-later", (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the "
+        f"GNU {title} as published by the Free Software Foundation{mark} either version {version} of the "
+        "License, or (at your option) any later version",
+    )) for mark in ",;"]
+
+
+_BSD = (
+    "Redistributions of source code must retain the above copyright notice, this list of conditions "
+    "and the following disclaimer",
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
+    "and the following disclaimer in the documentation and/or other materials provided with the distribution",
+)
+
 #: Rules: licence name and the sentences of a notice, in order.  A licence may have several.
 RULES: Sequence[tuple[str, tuple[str, ...]]] = (
     ("Apache-2.0", ("Licensed under the Apache License, Version 2.0",)),
-    ("Apache-2.0", (
+    # the address mostly stands in a paragraph of its own
+    *(("Apache-2.0", (
         'Licensed under the Apache License, Version 2.0 (the "License")',
         "you may not use this file except in compliance with the License",
-        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    )),
+        f"You may obtain a copy of the License at{gap}{scheme}://www.apache.org/licenses/LICENSE-2.0",
+    )) for gap in (" ", "\n\n") for scheme in ("http", "https")),
     ("MIT", ("Released under the MIT License",)),
     ("MIT", ("Licensed under the MIT License",)),
     ("MIT", (
@@ -34,22 +53,32 @@ RULES: Sequence[tuple[str, tuple[str, ...]]] = (
         "substantial portions of the Software",
     )),
     ("GPL-3.0", ("This work is licensed under the GNU General Public License, version 3",)),
-    ("GPL-3.0-or-later", (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the "
-        "GNU General Public License as published by the Free Software Foundation, either version 3 of the "
-        "License, or (at your option) any later version",
+    *_or_later("GPL-3.0", "General Public License", "3"),
+    *_or_later("GPL-2.0", "General Public License", "2"),
+    *_or_later("LGPL-3.0", "Lesser General Public License", "3"),
+    *_or_later("LGPL-2.1", "Lesser General Public License", "2.1"),
+    *_or_later("LGPL-2.0", "Library General Public License", "2"),
+    *_or_later("AGPL-3.0", "Affero General Public License", "3"),
+    ("BSD-2-Clause", _BSD),
+    ("BSD-3-Clause", (
+        *_BSD,
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission",
     )),
-    ("GPL-2.0-or-later", (
-        "This program is free software; you can redistribute it and/or modify it under the terms of the "
-        "GNU General Public License as published by the Free Software Foundation; either version 2 of the "
-        "License, or (at your option) any later version",
+    ("BSD-3-Clause", (
+        *_BSD,
+        "The name of the author may not be used to endorse or promote products derived from this software "
+        "without specific prior written permission",
     )),
-    ("BSD-2-Clause", (
-        "Redistributions of source code must retain the above copyright notice, this list of conditions "
-        "and the following disclaimer",
-        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
-        "and the following disclaimer in the documentation and/or other materials provided with the distribution",
+    ("BSD-4-Clause", (
+        *_BSD,
+        "All advertising materials mentioning features or use of this software must display the following "
+        "acknowledgement",
     )),
+    *(("ISC", (
+        f"Permission to use, copy, modify, {both} distribute this software for any purpose with or without fee "
+        "is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    )) for both in ("and/or", "and")),
     ("CC-BY-4.0", ("Licensed under CC BY 4.0",)),
     ("CC-BY-SA-4.0", ("Licensed under CC BY-SA 4.0",)),
     ("CC-BY-NC-4.0", ("Licensed under CC BY-NC 4.0",)),
@@ -63,19 +92,32 @@ RULES: Sequence[tuple[str, tuple[str, ...]]] = (
     ("all-rights-reserved", ("All rights reserved",)),
 )
 
-#: A sentence ends at ``. ! ? ; :`` before white space, or at a line break that ends a
-#: paragraph or comes after such a mark; other line breaks are only wrapping.
-_SENTENCE_END = r"[.!?;:]+(?=\s|$)\s*|\n\s*\n\s*"
-#: What normalising takes for one blank: all that is not a letter, a digit or a dot inside a number.
-_NOISE = r"[^\p{L}\p{N}.]+|\.(?!\p{N})"
+#: A sentence ends at ``. ! ? ; :`` before white space, or at a line without letters and digits,
+#: such as a blank one or the empty line of a comment; other line breaks are only wrapping.
+#: The dot of a company's ``Inc.`` in the middle of a clause ends nothing.
+_SENTENCE_END = r"[.!?;:]+(?=\s|$)(?![^\p{L}\p{N}]+nor\s)\s*|\n[^\p{L}\p{N}\n]*\n[^\p{L}\p{N}]*"
+#: A piece with fewer than two letters only numbers a clause, as in ``2.`` or ``b.``
+_WORDING = r"\p{L}\P{L}*\p{L}"
+#: What normalising takes for one blank: a clause's number in brackets, and all that is not a
+#: letter, a digit or a dot inside a number.
+_NOISE = r"^[^\p{L}\p{N}]*\p{N}+\)|[^\p{L}\p{N}.]+|\.(?!\p{N})"
+#: Normalised wording in which each project puts its own name, and what stands for all of them.
+_OWN_NAMES = (
+    (r"^.+ is free software$", "this program is free software"),
+    (r"^neither the names? of .+ nor the names of (its|their) contributors",
+     "neither the name of the copyright holder nor the names of its contributors"),
+)
 
 
 def _normalised(sentence: F.Column) -> F.Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), _NOISE, " "))
+    plain = F.trim(F.regexp_replace(F.lower(sentence), _NOISE, " "))
+    for wording, common in _OWN_NAMES:
+        plain = F.regexp_replace(plain, wording, common)
+    return plain
 
 
 def _sentences(text: F.Column) -> F.Column:
-    return F.split(text, _SENTENCE_END)
+    return F.filter(F.split(text, _SENTENCE_END), lambda piece: piece.rlike(_WORDING))
 
 
 def _steps(spark, rules: Sequence[tuple[str, Sequence[str]]]) -> DataFrame:
@@ -83,7 +125,7 @@ def _steps(spark, rules: Sequence[tuple[str, Sequence[str]]]) -> DataFrame:
     listed = spark.createDataFrame(
         [(number, name, list(sentences)) for number, (name, sentences) in enumerate(rules)],
         "rule int, license string, parts array<string>")
-    cut = F.filter(F.transform(F.flatten(F.transform("parts", _sentences)), _normalised), lambda s: s != "")
+    cut = F.transform(F.flatten(F.transform("parts", _sentences)), _normalised)
     return (listed.withColumn("parts", cut)
             .select("rule", "license", F.size("parts").alias("steps"), F.posexplode("parts").alias("step", "sentence")))
 
@@ -93,7 +135,8 @@ def license_notices(docs: DataFrame, rules: Sequence[tuple[str, Sequence[str]]]
 
     One row per document and licence it carries; ``notices`` counts the places, and
     ``first_sentence`` is the number of the sentence (from 0) where the first one begins.
-    Letter case, punctuation and line wrapping do not matter.  Documents without a notice,
+    Letter case, punctuation, line wrapping and the numbers of clauses do not matter.  Of notices
+    that begin at the same sentence the longest counts.  Documents without a notice,
     null and empty texts give no row; rows that repeat a doc_id count as one document.
     """
     steps = _steps(docs.sparkSession, rules)
@@ -105,7 +148,8 @@ def license_notices(docs: DataFrame, rules: Sequence[tuple[str, Sequence[str]]]
              .join(F.broadcast(steps), "sentence"))
     # the steps of one notice all lie equally far from its beginning
     begun = (found.groupBy("doc_id", "license", "rule", "steps", (F.col("at") - F.col("step")).alias("begin"))
-             .agg(F.countDistinct("step").alias("seen")).where("seen = steps"))
+             .agg(F.countDistinct("step").alias("seen")).where("seen = steps")
+             .withColumn("longest", F.max("steps").over(Window.partitionBy("doc_id", "begin"))).where("steps = longest"))
     return (begun.groupBy("doc_id", "license")
             .agg(F.countDistinct("begin").alias("notices"), F.min("begin").alias("first_sentence")))
 

@@ -224,6 +224,46 @@ def test_license_sentences_must_follow_in_order(spark):
     assert got == {(1, "BSD-2-Clause"), (3, "BSD-2-Clause"), (4, "MIT"), (5, "MIT"), (5, "all-rights-reserved")}
 
 
+def test_standard_notices_as_files_carry_them(spark):
+    apache = """Copyright 2020 Someone
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software"""
+    clauses = ["""Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer.""", """Redistributions in binary form must reproduce the above copyright
+   notice, this list of conditions and the following disclaimer in the
+   documentation and/or other materials provided with the distribution.""", """Neither the name of Someone Inc. nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""]
+    head = "Redistribution and use are permitted provided that the following conditions are met:\n\n"
+    gnu = """Someone's tool is free software; you can redistribute it and/or
+modify it under the terms of the GNU {} General Public
+License as published by the Free Software Foundation{} either
+version {} of the License, or (at your option) any later version."""
+    isc = """Copyright (c) 2020 Someone
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+    texts = {
+        "Apache-2.0": [apache, apache.replace("http:", "https:")],
+        "BSD-2-Clause": [head + "\n".join(f"{i}. {c}" for i, c in enumerate(clauses[:2], 1)),
+                         head + "\n".join(f"({i}) {c}" for i, c in enumerate(clauses[:2], 1))],
+        "BSD-3-Clause": [head + "\n\n".join(f"{i}. {c}" for i, c in enumerate(clauses, 1)),
+                         head + "\n".join(f" * {c}" for c in clauses)],
+        "LGPL-2.1-or-later": [gnu.format("Lesser", ";", "2.1")], "AGPL-3.0-or-later": [gnu.format("Affero", ",", "3")],
+        "ISC": [isc]}
+    rows = [(name, text) for name, some in texts.items() for text in some]
+    rows += [(name, "/*\n" + "\n".join(f" * {line}".rstrip() for line in text.split("\n")) + "\n */") for name, text in rows]
+    got = licenses.license_notices(spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string"))
+    assert sorted((r.doc_id, r.license, r.notices) for r in got.collect()) == [(i, name, 1) for i, (name, _) in enumerate(rows)]
+
+
 def test_toxicity_of_unseen_spellings():
     bad = ["grumblefoot", "snotwaffle"]  # made-up abuse
 
