@@ -1,14 +1,13 @@
 """Removing runs of lines that stand earlier in the corpus.
 
-Lines are hashed and winnowed: in every window of neighbouring lines that together hold at
-least ``least_words`` words, the smallest line hash is selected as a fingerprint.  Two places
-that share a run of that many words share such a window, so they are sure to share its
-fingerprint.  Positions are joined on the fingerprints; around those that occur more than
-once the match is extended both ways, by the windows that end and those that begin there.
-Of each repeated run the first occurrence stays and later ones are deleted.
-
-All occurrences of a fingerprint meet their first one by a minimum, not pair by pair, so
-boilerplate in a million documents costs a million rows.
+Lines are hashed.  A line with enough words is a run of its own.  Shorter ones count together
+with their neighbours: for every line the shortest runs that begin and that end there and hold
+at least ``least_words`` words.  A run is known by the hash of all its lines and, beside it,
+the smallest line hash at its beginning.  Longer repetitions are covered by the runs inside
+them.  Of each repeated run the first occurrence stays and later ones are deleted.
+
+All occurrences of a run meet their first one by a minimum, not pair by pair, so boilerplate
+in a million documents costs a million rows.
 """
 
 from __future__ import annotations
@@ -84,7 +83,7 @@ def _windows(hashes: np.ndarray, words: np.ndarray, least: int, alone: int) -> l
 
 
 def _line_runs(docs: DataFrame, least: int, alone: int) -> DataFrame:
-    def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, part in chunks(batch.column(1)):
                 lines, owner, found = Lines(part), [], []
@@ -99,7 +98,7 @@ def _line_runs(docs: DataFrame, least: int, alone: int) -> DataFrame:
                     "run": columns[3]})
 
     return docs.select("doc_id", "text").mapInArrow(
-        winnow, "doc_id long, fingerprint long, from int, till int, run long")
+        find, "doc_id long, fingerprint long, from int, till int, run long")
 
 
 def _repeated_runs(docs: DataFrame, least: int, alone: int) -> DataFrame:
