@@ -7,6 +7,7 @@ byte array, so no Python code runs per word.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -114,3 +115,21 @@ def sequence_hashes(words: np.ndarray, first: np.ndarray, length: int) -> tuple[
     last = np.repeat(first[1:], np.diff(first))[:count]  # end of the text that holds the word
     at = np.flatnonzero(np.arange(count) + length <= last)
     return mix(value[at]), at
+
+
+_WORD_END = re.compile(rb"[^\x09-\x0D\x20](?=\x20)")
+
+
+def stretches(raw: bytes, size: int = CHUNK_BYTES) -> Iterator[bytes]:
+    """A long text in parts of about ``size`` bytes; each but the first begins with a blank behind a word."""
+    low = 0
+    while len(raw) - low > size and (edge := _WORD_END.search(raw, low + size)):
+        yield raw[low:edge.end()]
+        low = edge.end()
+    yield raw[low:]
+
+
+def gathered(values: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The stretches ``values[first:first + count]``, end to end."""
+    shift = first - (np.cumsum(count) - count)
+    return values[np.repeat(shift, count) + np.arange(count.sum())]
