@@ -15,6 +15,7 @@ then over all tasks by a running sum, so no length ever meets in one task.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from bisect import bisect_left, insort
@@ -29,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from rxlake.llm.byte_pairs import _byte_letters
 from rxlake.llm.storage import saved
 from rxlake.llm.words import stretches
 from rxlake.tables import read_table
@@ -37,40 +39,59 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 #: Tokens of a sequence, and the token that ends each document.
 CAPACITY = 4096
 END_TOKEN = 1
-#: Bytes of words and tokens that a worker remembers before it starts anew.
-_REMEMBERED_BYTES = 48 << 20
+#: Memory for words and their tokens that a worker uses before it starts anew, and what an entry takes beside its letters.
+_REMEMBERED_BYTES = 384 << 20
+_ENTRY_BYTES = 180
 
 
-class WordEncoder:
-    """Token ids by a tokenizer whose tokens never cross white space.
+class WordEncoder(dict):
+    """Token ids by a tokenizer that ignores case and whose tokens never cross white space.
 
-    Every different word is encoded once and then remembered.
+    Every different word is encoded when it is first looked up, and then remembered.  Words of ASCII
+    signs and Western European letters are cut by the tokenizer's own pattern, so a word and its
+    neighbouring signs are encoded apart and known in other company.
     """
 
     def __init__(self, vocabulary: str):
+        import regex
         from tokenizers import Tokenizer
 
+        super().__init__()
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        given = json.loads(vocabulary)
+        self._cut = regex.compile(given["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        names = "|".join(regex.escape(token["content"]) for token in given["added_tokens"])
+        self._ordinary = regex.compile(rf"(?!.*(?:{names or '$.'}))[!-~À-ÖØ-öø-ÿ]+").fullmatch
+        self._letters = {byte: letter for letter, byte in _byte_letters().items()}
+        self._pieces: dict[str, bytes] = {}
         self._held = 0
 
     def encode(self, raw: bytes) -> bytes:
         """The ids of a text as little-endian 32-bit numbers."""
-        return b"".join([self._words(part.split()) for part in stretches(raw)])
-
-    def _words(self, words: list[bytes]) -> bytes:
         if self._held > _REMEMBERED_BYTES:
-            self._known, self._held = {}, 0
-        known = self._known
-        unseen = [word for word in set(words) if word not in known]
-        if unseen:
-            found = self._tokenizer.encode_batch_fast([word.decode() for word in unseen], add_special_tokens=False)
-            for word, encoded in zip(unseen, found):
-                known[word] = np.array(encoded.ids, dtype="<u4").tobytes()
-                self._held += len(word) + len(known[word])
-        return b"".join([known[word] for word in words])
+            self.clear()
+            self._pieces.clear()
+            self._held = 0
+        return b"".join([b"".join(map(self.__getitem__, part.split())) for part in stretches(raw)])
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if self._ordinary(text):
+            ids = b"".join(map(self._piece, self._cut(text.lower())))
+        else:
+            ids = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        self[word] = ids
+        self._held += len(word) + len(ids) + _ENTRY_BYTES
+        return ids
+
+    def _piece(self, piece: str) -> bytes:
+        if piece not in self._pieces:
+            letters = piece.encode().decode("latin-1").translate(self._letters)  # one for each byte
+            self._pieces[piece] = b"".join([token.id.to_bytes(4, "little") for token in self._tokenizer.model.tokenize(letters)])
+            self._held += len(piece) + len(self._pieces[piece]) + _ENTRY_BYTES
+        return self._pieces[piece]
 
 
 @lru_cache(maxsize=1)

@@ -22,7 +22,8 @@ def tokenizer():
 
 def test_words_are_encoded_as_in_the_whole_text(tokenizer):
     parts = [" ", "  ", "\n", "\t", "\x0b", "\x1c", "　", "\x85", "a", "'s", "'LL", "'", "12", "é", "é", " ́", "!",
-             "<|endoftext|>", "日本", "😀", "Σ", "ΑΣ", "İ", "the", "ing"]
+             "<|endoftext|>", "日本", "😀", "Σ", "ΑΣ", "İ", "the", "ing", "ÀÑß",
+             "ÿ", "×", "ª", "A", "\u0301", "<|endof", "text|>"]
     encoder = WordEncoder(tokenizer.to_str())
     for _ in range(2000):
         text = "".join(RANDOM.choices(parts, k=RANDOM.randint(0, 12)))
