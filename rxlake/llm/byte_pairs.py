@@ -39,14 +39,16 @@ _ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 @lru_cache(maxsize=1)
 def _character_kinds() -> np.ndarray:
-    import regex
+    from tokenizers import Regex
+    from tokenizers.pre_tokenizers import Split
 
-    text = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
     kinds = np.full(0x110000, _OTHER, dtype=np.int8)
-    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+")):
-        for run in regex.finditer(pattern, text):
-            low, high = ord(run[0][0]), ord(run[0][-1])
-            kinds[low:high + 1] = kind
+    for low, high in ((0, 0xD800), (0xE000, 0x110000)):  # all but the halves of surrogate pairs
+        text = "".join(map(chr, range(low, high)))
+        for kind, pattern in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}")):
+            # the tokenizer's own tables, which know other letters than those of Python
+            for _, (begin, _) in Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(text):
+                kinds[low + begin] = kind
     kinds[list(_WHITE_SPACE)] = _SPACE
     return kinds
 

@@ -12,6 +12,7 @@ in a million documents costs a million rows.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -82,27 +83,36 @@ def _windows(hashes: np.ndarray, words: np.ndarray, least: int, alone: int) -> l
     return out
 
 
+def _mark(text: pa.Scalar) -> int:
+    """A 31-bit checksum by which texts under one doc_id are told apart."""
+    return zlib.crc32(text.as_buffer()) >> 1
+
+
 def _line_runs(docs: DataFrame, least: int, alone: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, part in chunks(batch.column(1)):
-                lines, owner, found = Lines(part), [], []
+                lines, owner, found, mark = Lines(part), [], [], []
                 for at, (low, high) in enumerate(zip(lines.first, lines.first[1:])):
                     runs = _windows(lines.hashes[low:high], lines.words[low:high], least, alone)
                     owner += [at + row] * len(runs)
                     found += runs
+                    mark += [_mark(part[at])] * len(runs) if runs else []
                 columns = np.array(found, dtype=np.int64).reshape(-1, 4).T
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column(0).take(pa.array(owner, pa.int64())), "fingerprint": columns[0],
-                    "from": pa.array(columns[1].astype(np.int32)), "till": pa.array(columns[2].astype(np.int32)),
+                    "from": (np.array(mark, dtype=np.int64) << 32) + columns[1], "till": pa.array(columns[2].astype(np.int32)),
                     "run": columns[3]})
 
     return docs.select("doc_id", "text").mapInArrow(
-        find, "doc_id long, fingerprint long, from int, till int, run long")
+        find, "doc_id long, fingerprint long, from long, till int, run long")
 
 
 def _repeated_runs(docs: DataFrame, least: int, alone: int) -> DataFrame:
-    """``doc_id, from, till``: runs of lines that also begin at an earlier place."""
+    """``doc_id, from, till``: runs of lines that also begin at an earlier place.
+
+    The upper half of ``from`` is the text's mark, the lower half the line.
+    """
     runs = saved(_line_runs(docs, least, alone), "line-runs")
     position = F.struct("doc_id", "from")
     # minima are taken before the shuffle, and the join can split a frequent run over many tasks
@@ -118,19 +128,22 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, line
     Adds ``n_lines`` (lines with words) and ``n_removed`` to the columns of
     ``docs(doc_id, text, ...)`` and replaces ``text`` by what is left; columns that already
     have these names are replaced.  A run has at least ``least_words`` words, or is a single
-    line of at least ``line_words``; lines are equal if their words are.  Blank lines do not interrupt a run and go with the line before them.
-    Texts without a repeated run stay as they are, null and empty ones too.
+    line of at least ``line_words``; lines are equal if their words are.  Blank lines do not interrupt a run and go with
+    the line before them.
+    Texts without a repeated run stay as they are, null and empty ones too.  Different texts under
+    one doc_id are documents of their own, one after the other by checksum; equal ones are one.
     """
     docs = docs.drop("n_lines", "n_removed")
     runs = (_repeated_runs(docs.where("doc_id is not null"), least_words, line_words)
             .groupBy(F.col("doc_id").alias("run_doc"))
-            .agg(F.collect_set(F.struct("from", "till")).alias("repeated_runs")))
-    joined = docs.join(runs, F.col("doc_id") == F.col("run_doc"), "left").drop("run_doc")
+            .agg(F.collect_set(F.struct("from", "till")).alias("runs")))
     columns = docs.columns
+    joined = docs.select(F.struct("*").alias("row")).join(runs, F.col("row.doc_id") == F.col("run_doc"), "left")
 
     def delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, runs = batch.column("text"), batch.column("repeated_runs")
+            rows, runs = pa.RecordBatch.from_struct_array(batch.column("row")), batch.column("runs")
+            texts = rows.column(columns.index("text"))
             total, removed, kept = [], [], []
             for row, part in chunks(texts):
                 lines = Lines(part)
@@ -141,8 +154,10 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, line
                         kept.append(part[at].as_py())
                         continue
                     gone = np.zeros(high - low, dtype=bool)
+                    mark = _mark(part[at])
                     for run in runs[row + at].as_py():
-                        gone[run["from"]:run["till"] + 1] = True
+                        if run["from"] >> 32 == mark:
+                            gone[run["from"] & 0xFFFFFFFF:run["till"] + 1] = True
                     text = part[at].as_py().split("\n")
                     # a line's fate holds up to the next line with words
                     fate = np.zeros(len(text), dtype=np.int64)
@@ -151,14 +166,14 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, line
                     keep = np.concatenate([[True], ~gone])[fate]
                     removed.append(int(gone.sum()))
                     kept.append("\n".join([line for line, stays in zip(text, keep) if stays]))
-            out = {name: batch.column(name) for name in columns}
+            out = dict(zip(columns, rows.columns))
             yield pa.RecordBatch.from_pydict(out | {
                 "text": pa.array(kept, pa.string()), "n_lines": pa.array(total, pa.int64()),
                 "n_removed": pa.array(removed, pa.int64())})
 
     schema = docs.withColumn("text", F.col("text").cast("string")).select(
         "*", F.lit(0).cast("long").alias("n_lines"), F.lit(0).cast("long").alias("n_removed")).schema
-    return joined.mapInArrow(delete, schema)
+    return joined.select("row", "runs").mapInArrow(delete, schema)
 
 
 def documents_without_repeated_lines(spark, folder: str) -> DataFrame:

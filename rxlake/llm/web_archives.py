@@ -37,7 +37,7 @@ _CHUNKS = pa.schema([
 
 
 def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri)
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))  # the same stores by another name
 
 
 def _digest(state) -> str:

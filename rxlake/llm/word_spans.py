@@ -16,6 +16,7 @@ times over, so it is compacted as it is built:
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -59,6 +60,14 @@ def _stretches(words: WordChunk, width: int) -> tuple[np.ndarray, np.ndarray, np
     return best[first].view(np.int64), text, np.append(first, len(at)), windows.view(np.int64)
 
 
+def _marks(texts: pa.Array, some: np.ndarray) -> np.ndarray:
+    """A 31-bit checksum of ``some`` of the texts, by which texts under one doc_id are told apart."""
+    out = np.zeros(len(texts), dtype=np.int64)
+    for at in some.tolist():
+        out[at] = zlib.crc32(texts[at].as_buffer()) >> 1
+    return out
+
+
 def _anchors(docs: DataFrame, width: int) -> DataFrame:
     """``anchor, doc_id``, each once per document."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +82,7 @@ def _anchors(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _paths(docs: DataFrame, width: int) -> DataFrame:
-    """Stretches around the ``anchors`` listed with each document: anchor, doc_id, start, windows.
+    """Stretches around the ``anchors`` listed with each document: anchor, doc_id, place, windows.
 
     Windows are known by their full 64-bit hash: nothing compares their words afterwards, and a
     common anchor has far too many windows for half of it.
@@ -97,21 +106,23 @@ def _paths(docs: DataFrame, width: int) -> DataFrame:
                 # windows of a text are numbered by their first word
                 shift = np.cumsum(np.maximum(np.diff(words.first) - width + 1, 0))
                 start = first[keep] - np.concatenate([[0], shift])[text[keep]]
+                place = (_marks(part, np.unique(text[keep]))[text[keep]] << 32) + start
                 yield pa.RecordBatch.from_pydict({
                     "anchor": anchor[keep], "doc_id": batch.column(0).take(pa.array(text[keep] + row)),
-                    "start": pa.array(start.astype(np.int32)),
+                    "place": place,
                     "windows": pa.ListArray.from_arrays(
                         pa.array(np.concatenate([[0], np.cumsum(count)]).astype(np.int32)), pa.array(windows[inside]))})
 
     return docs.select("doc_id", "text", "anchors").mapInArrow(
-        follow, "anchor long, doc_id long, start int, windows array<long>")
+        follow, "anchor long, doc_id long, place long, windows array<long>")
 
 
 def repeated_spans(docs: DataFrame, width: int = PASSAGE_WORDS) -> DataFrame:
-    """Where documents repeat an earlier one: ``doc_id, start, length``, in windows.
+    """Where documents repeat an earlier one: ``doc_id, place, length``, in windows.
 
-    The windows that begin at the words ``start`` to ``start + length - 1`` of a document each
-    also occur in a document with a smaller doc_id.
+    The lower half of ``place`` is a word's number, the upper half tells texts under one doc_id
+    apart.  The windows that begin at this word and the ``length - 1`` after it each also occur in
+    a document with a smaller doc_id.
     """
     held = Window.partitionBy("anchor")
     shared = (_anchors(docs, width)
@@ -121,12 +132,12 @@ def repeated_spans(docs: DataFrame, width: int = PASSAGE_WORDS) -> DataFrame:
     paths = (_paths(packed(docs).join(shared, "doc_id"), width).repartition("anchor")
              .withColumn("path", F.xxhash64("windows"))
              .withColumn("branches", F.min("path").over(held) != F.max("path").over(held)))
-    whole = F.array(F.struct("start", F.col("path").alias("key"), F.size("windows").alias("length")))
+    whole = F.array(F.struct("place", F.col("path").alias("key"), F.size("windows").alias("length")))
     apart = F.transform("windows", lambda window, at: F.struct(
-        (F.col("start") + at).alias("start"), window.alias("key"), F.lit(1).alias("length")))
+        (F.col("place") + at).alias("place"), window.alias("key"), F.lit(1).alias("length")))
     pieces = paths.select("doc_id", F.inline(F.when(F.col("branches"), apart).otherwise(whole)))
     return (pieces.withColumn("origin", F.min("doc_id").over(Window.partitionBy("key")))
-            .where("origin < doc_id").select("doc_id", "start", "length"))
+            .where("origin < doc_id").select("doc_id", "place", "length"))
 
 
 def _kept_words(docs: DataFrame, width: int, digest: bool) -> DataFrame:
@@ -139,10 +150,12 @@ def _kept_words(docs: DataFrame, width: int, digest: bool) -> DataFrame:
                 flat = spans.flatten()
                 owner = np.repeat(np.arange(len(part)),
                                   pc.fill_null(pc.list_value_length(spans), 0).to_numpy())
-                start = words.first[owner] + flat.field("start").to_numpy()
+                place, length = flat.field("place").to_numpy(), flat.field("length").to_numpy()
+                own = place >> 32 == _marks(part, np.unique(owner))[owner]
+                start, length = words.first[owner[own]] + (place[own] & 0xFFFFFFFF), length[own]
                 covered = np.zeros(len(words.start) + 1, dtype=np.int64)
                 np.add.at(covered, start, 1)
-                np.add.at(covered, start + flat.field("length").to_numpy() + width - 1, -1)
+                np.add.at(covered, start + length + width - 1, -1)
                 keep = np.cumsum(covered)[:-1] == 0
                 data = words.data.tobytes()
                 counts, removed, kept = np.diff(words.first), [], []
@@ -164,13 +177,13 @@ def without_repeated_passages(docs: DataFrame, width: int = PASSAGE_WORDS, diges
 
     Returns ``doc_id, n_words, n_removed, kept`` for each row of ``docs(doc_id, text)``:
     ``kept`` holds the remaining words joined by single blanks, or its SHA-256 with
-    ``digest``.  Passages are ``width`` words long and compared letter by letter, as they
+    ``digest``.  Passages are ``width`` words long and equal if their 64-bit hashes are, as they
     stand before anything is removed.  Null and empty texts have no words.  Rows with the
-    same doc_id do not count as repeating each other.
+    same doc_id do not count as repeating each other, whether their texts are equal or not.
     """
     docs = docs.select("doc_id", "text")
     spans = (repeated_spans(docs, width).groupBy("doc_id")
-             .agg(F.collect_list(F.struct("start", "length")).alias("spans")))
+             .agg(F.collect_list(F.struct("place", "length")).alias("spans")))
     return _kept_words(packed(docs).join(spans, "doc_id", "left"), width, digest)
 
 

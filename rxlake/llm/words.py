@@ -7,6 +7,7 @@ byte array, so no Python code runs per word.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -18,6 +19,8 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 2 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
+#: Bytes of a word from which on it is hashed by itself instead of together with all others.
+_LONG_WORD = 64
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -33,13 +36,6 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _powers(base: int, count: int) -> np.ndarray:
-    out = np.full(count, base, dtype=np.uint64)
-    if count:
-        out[0] = 1
-    return np.multiply.accumulate(out)
-
-
 def _byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts end to end, and where each text starts (plus the end)."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
@@ -74,15 +70,21 @@ class WordChunk:
         self.first = np.searchsorted(self.start, self.text_start)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word's bytes (and length)."""
-        # sum of byte * base^(distance to the word's end), by prefix sums modulo 2^64
+        """A 64-bit hash of each word's bytes and length."""
         length = self.end - self.start
-        n = len(self.folded)
-        inverse = pow(int(_BASE), -1, 1 << 64)
-        total = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum((self.folded.astype(np.uint64) + np.uint64(1)) * _powers(inverse, n), out=total[1:])
-        spread = _powers(int(_BASE), n + 1)[self.end] if len(self.end) else np.zeros(0, np.uint64)
-        return mix((total[self.end] - total[self.start]) * spread + length.astype(np.uint64))
+        out = mix(length)
+        padded = np.concatenate([self.folded, np.zeros(8, np.uint8)])
+        eight = np.ndarray(len(self.folded) + 1, dtype="<u8", buffer=padded, strides=(1,))  # from every byte on
+        for low in range(0, _LONG_WORD, 8):
+            some = np.flatnonzero((length > low) & (length <= _LONG_WORD))
+            if not len(some):
+                break
+            unused = np.maximum(low + 8 - length[some], 0).astype(np.uint64) * np.uint64(8)
+            out[some] = mix((out[some] ^ (eight[self.start[some] + low] << unused)) * _BASE)
+        for at in np.flatnonzero(length > _LONG_WORD):
+            word = self.folded[self.start[at]:self.end[at]].tobytes()
+            out[at] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+        return out
 
 
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.Array]]:

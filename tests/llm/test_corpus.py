@@ -14,7 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxlake.llm import licenses, mixing, web_archives, word_spans
-from rxlake.llm.byte_pairs import VOCABULARY_FILE, Vocabulary, decode_documents, encode_documents, token_digests
+from rxlake.llm.byte_pairs import (VOCABULARY_FILE, Vocabulary, decode_documents, encode_documents, token_digests,
+                                   word_pieces)
 from rxlake.llm.components import components
 from rxlake.llm.embedding_groups import near_duplicate_vectors
 from rxlake.llm.line_runs import without_repeated_lines
@@ -106,10 +107,25 @@ def test_passages_of_earlier_documents_are_removed(docs):
     assert word_spans.without_repeated_passages(_empty(docs)).count() == 0
 
 
+def test_texts_under_one_id_keep_their_own_passages_and_lines(spark):
+    shared, own = _text(30), [_text(40) for _ in range(3)]
+    texts = [shared, f"{own[0]} {shared}", own[1], f"{shared} {own[2]}", "x"]
+    docs = spark.createDataFrame([(int(i > 0), text, "clash") for i, text in enumerate(texts)],
+                                 "doc_id long, text string, repeated_runs string")
+    got = word_spans.without_repeated_passages(docs).collect()
+    assert sorted((r.n_removed, r.kept) for r in got) == sorted([(0, shared), (30, own[0]), (0, own[1]), (30, own[2]), (0, "x")])
+    lined = [f"{shared}\nhere", f"{own[0]}\n{own[1]}\n{shared}", f"{own[2]}\nand more"]
+    docs = spark.createDataFrame([(int(i > 0), text, "clash") for i, text in enumerate(lined)],
+                                 "doc_id long, text string, repeated_runs string")
+    got = without_repeated_lines(docs)
+    assert got.columns == ["doc_id", "text", "repeated_runs", "n_lines", "n_removed"]
+    assert sorted(r.text for r in got.collect()) == sorted([lined[0], f"{own[0]}\n{own[1]}", lined[2]])
+
+
 def test_passages_are_told_apart_by_their_whole_hash(spark):
     # made up and searched for: two passages around the same five words, hashes alike in their lower half
-    texts = ["dune slate ocean pine pine jetty delta heath kelp amber birch inlet grove",
-             "larch heath north cliff pine jetty delta heath kelp vale birch yarrow birch"]
+    texts = ["delta inlet delta jetty pine jetty delta heath kelp slate inlet yarrow amber",
+             "larch amber kelp north pine jetty delta heath kelp yarrow pine cliff delta"]
     words = WordChunk(pa.array(texts))
     one, other = sequence_hashes(words.hashes(), words.first, 13)[0].tolist()
     assert one != other and one % 2**32 == other % 2**32
@@ -117,6 +133,38 @@ def test_passages_are_told_apart_by_their_whole_hash(spark):
     assert {r.doc_id: (r.n_removed, r.kept) for r in got.collect()} == {i: (0, t) for i, t in enumerate(texts)}
 
 
+def _alternating(length, first="a", second="b"):
+    """A word whose letters follow the parity of set bits, which cancels out in sums of powers."""
+    return "".join(second if i.bit_count() % 2 else first for i in range(length))
+
+
+@pytest.mark.parametrize("length", [16, 64, 1024, 2048])
+def test_words_with_swapped_letters_are_told_apart(spark, length):
+    pair = [_alternating(length), _alternating(length, "b", "a")]
+    assert len(set(WordChunk(pa.array(pair)).hashes().tolist())) == 2
+    docs = spark.createDataFrame(list(enumerate(pair)), "doc_id long, text string")
+    assert [r.component_id for r in near_duplicate_groups(docs).orderBy("doc_id").collect()] == [0, 1]
+    rest = _text(12)
+    longer = docs.select("doc_id", F.concat_ws(" ", "text", F.lit(rest)).alias("text"))
+    assert [r.n_removed for r in word_spans.without_repeated_passages(longer).collect()] == [0, 0]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    assert {r.doc_id: r.text for r in decode_documents(encode_documents(docs, path), path).collect()} == dict(enumerate(pair))
+
+
+def test_letters_are_those_of_the_public_tokenizer():
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    points = [*range(0x21, 0xD800), *range(0xE000, 0x110000)]
+    texts = ["".join(f"a{chr(c)}1{chr(c)}!{chr(c)} " for c in points[i:i + 4096]) for i in range(0, len(points), 4096)]
+    cut = ByteLevel(add_prefix_space=False)
+    for text in texts:
+        pieces = word_pieces(pa.array([text]))
+        # where the pieces begin, in characters
+        expected = [low for _, (low, _) in cut.pre_tokenize_str(text)]
+        before = np.cumsum((pieces.data & 0xC0) != 0x80)
+        assert (before[pieces.start] - 1).tolist() == expected
+
+
 def test_later_runs_of_lines_are_removed(spark):
     a, b, c = _text(12), _text(8), _text(30)
     d, e, f = _text(7), _text(7), _text(7)  # too short to count alone
