@@ -27,7 +27,7 @@ from rxlake.tables import read_table
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 #: Different words whose tokens a worker remembers before it starts anew.
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 1 << 19
 _PIECE = 512
 
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
@@ -43,8 +43,10 @@ def _character_kinds() -> np.ndarray:
     from tokenizers.pre_tokenizers import Split
 
     kinds = np.full(0x110000, _OTHER, dtype=np.int8)
-    for low, high in ((0, 0xD800), (0xE000, 0x110000)):  # all but the halves of surrogate pairs
-        text = "".join(map(chr, range(low, high)))
+    for low in range(0, 0x110000, 1 << 11):
+        if 0xD800 <= low < 0xE000:  # halves of surrogate pairs
+            continue
+        text = "".join(map(chr, range(low, low + (1 << 11))))
         for kind, pattern in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}")):
             # the tokenizer's own tables, which know other letters than those of Python
             for _, (begin, _) in Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(text):
