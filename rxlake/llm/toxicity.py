@@ -29,7 +29,7 @@ DIMENSIONS = 12
 #: Words that decide about a text.
 TELLING_WORDS = 3
 #: Labelled texts, half of them toxic where there are as many, that training uses at most.
-TRAINING_TEXTS = 4000
+TRAINING_TEXTS = 6000
 
 STEP = 0.3
 WHOLE_ROUNDS = 2
@@ -39,7 +39,7 @@ LEAST_TEXTS = 4
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BLANK = 0x20
 #: Bytes of text for one training step, which bounds the driver's memory.
-_TRAINING_BYTES = 1 << 19
+_TRAINING_BYTES = 1 << 17
 
 
 class Subwords:
