@@ -1,20 +1,20 @@
 """Patient and provider delimited files: read by position, type, validate, stage.
 
 A file is a header line followed by data lines; fields are comma-separated and a field
-holding a comma is quoted.  Every file is read by one task (``multiLine``), so the order
-of its lines is kept and line numbers can be restored from it.
+holding a comma is quoted.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxlake.functions.dates import parse_date_formats
 from rxlake.sources import files
+from rxlake.sources.csv_records import read_records
 
 PATIENT_HCP_FIELDS = [
     "patient_id", "age", "gender", "diagnosis_code", "diagnosis_desc", "treatment_start",
@@ -38,19 +38,14 @@ def read_lines_by_position(spark: SparkSession, path: str,
     """Every data line of the CSV files under ``path`` as text, with file name and line.
 
     Fields are assigned by position (the header is skipped, not used for names); empty
-    fields are null.  ``line_no`` counts from 2, the header being line 1.
+    fields are null.  ``line_no`` counts from 2, the header being line 1.  A large file is
+    read by several tasks.
     """
-    raw = (spark.read.schema(text_schema(fields)).options(**_CSV_OPTIONS)
-           .option("multiLine", "true").option("mode", "PERMISSIVE")
-           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-           .csv(path)
-           .withColumns({"source_file": F.col("_metadata.file_name"),
-                         "__pos": F.monotonically_increasing_id()}))
-    # A file is read whole by one task, so read order within a file is line order.
-    # Files hold a bounded number of lines, so this window's groups stay small.
-    w = Window.partitionBy("source_file").orderBy("__pos")
-    return raw.select("source_file", (F.row_number().over(w) + 1).cast("int").alias("line_no"),
-                      *fields)
+    options = {k: v for k, v in _CSV_OPTIONS.items() if k in ("quote", "escape")} | {
+        "multiLine": "true", "mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    parsed = F.from_csv("record", F.lit(text_schema(fields).toDDL()), options)
+    return (read_records(spark, path).where("line_no > 1")
+            .select("source_file", "line_no", parsed.alias("fields")).select("source_file", "line_no", "fields.*"))
 
 
 def _integer(c: Column) -> Column:
