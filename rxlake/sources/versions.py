@@ -34,10 +34,10 @@ def publish(spark: SparkSession, target: str, after: int, state: dict) -> None:
     files.rename(spark, draft, f"{target}/{_LOG}/{after + 1:012d}")
 
 
-def write_folder(df: DataFrame, target: str) -> str:
+def write_folder(df: DataFrame, target: str, *partitions: str) -> str:
     """Write ``df`` to a new folder of the table, not part of it yet; returns its name."""
     name = f"data-{uuid.uuid4().hex}"
-    df.write.parquet(f"{target}/{name}")
+    df.write.partitionBy(*partitions).parquet(f"{target}/{name}")
     return name
 
 
