@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
+from rxlake.plans.workforce import PUNCH_PAIRS_SQL
 from rxlake.streaming.changelog import current_table, read_parquet_stream, run_to_changelog
 from rxlake.streaming.jobs import PUNCH_SCHEMA
 
@@ -79,9 +80,7 @@ def stream_visits(spark: SparkSession, source: str, checkpoint: str, changelog:
                     ((F.col("end") - F.col("begin")) / 3_600_000_000).alias("hours")))
 
 
-VISITS_SQL = """
-SELECT employee_id, id AS in_id, punch_time AS in_time, next_time AS out_time,
-       (epoch_us(next_time) - epoch_us(punch_time)) / 3600000000 AS hours
-FROM (SELECT *, lead(punch_time) OVER later AS next_time, lead(status) OVER later AS next_status
-      FROM punch_log WINDOW later AS (PARTITION BY employee_id ORDER BY punch_time, id))
-WHERE status = 'IN' AND next_status = 'OUT'"""
+VISITS_SQL = PUNCH_PAIRS_SQL + """
+SELECT employee_id, entry.id AS in_id, entry.at AS in_time, leaving.at AS out_time,
+       (epoch_us(leaving.at) - epoch_us(entry.at)) / 3600000000 AS hours
+FROM visits"""
