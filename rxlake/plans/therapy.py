@@ -34,10 +34,15 @@ PERSISTENCE_DAYS = 90
 
 # ---------------------------------------------------------------- claim layers
 
+def is_usable() -> Column:
+    """Whether a raw claim has patient, provider and drug code, and a quantity above 0."""
+    return (F.col("patient_id").isNotNull() & F.col("provider_id").isNotNull()
+            & F.col("drug_ndc").isNotNull() & (F.col("quantity") > 0))
+
+
 def clean_claims(raw: DataFrame) -> DataFrame:
-    """Claims with patient, provider and drug code present and quantity above 0."""
-    return raw.filter(F.col("patient_id").isNotNull() & F.col("provider_id").isNotNull()
-                      & F.col("drug_ndc").isNotNull() & (F.col("quantity") > 0))
+    """The usable claims."""
+    return raw.filter(is_usable())
 
 
 def repeated_claims(cleaned: DataFrame) -> DataFrame:
@@ -372,19 +377,24 @@ def _kpis(spark: SparkSession, folder: str) -> TherapyKpis:
 
 
 def quality_summary(flow: TherapyFlow, drug_master: DataFrame) -> DataFrame:
-    """Cleaning loss, repeated claim ids, unmapped claims and zero-span therapies."""
-    ids = flow.cleaned.groupBy("claim_id").agg(F.count(F.lit(1)).alias("__n")).agg(
-        F.coalesce(F.sum("__n"), F.lit(0)).alias("clean_rows"),
+    """Cleaning loss, repeated claim ids, unmapped claims and zero-span therapies.
+
+    The claims are read twice: once by claim id, raw and cleaned rows side by side, and once by
+    patient and drug.
+    """
+    by_id = flow.raw.groupBy("claim_id").agg(
+        F.count("*").alias("__raw"), F.count_if(is_usable()).alias("__n")).agg(
+        F.coalesce(F.sum("__raw"), F.lit(0)).alias("raw_rows"), F.coalesce(F.sum("__n"), F.lit(0)).alias("clean_rows"),
         F.count_if(F.col("__n") > 1).alias("duplicate_claim_ids"),
-        F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).alias("surplus_rows"))
-    codes = drug_master.select(F.col("ndc_code").alias("drug_ndc"))
-    unmapped = flow.cleaned.join(codes, "drug_ndc", "left_anti").agg(F.count(F.lit(1)).alias("unmapped_claims"))
-    spans = (flow.mapped.filter(F.col("drug_name").isNotNull())
-             .groupBy("patient_id", "drug_name")
-             .agg(F.min("fill_date").alias("__a"), F.max("fill_date").alias("__b"))
-             .agg(F.count_if(F.col("__a") == F.col("__b")).alias("zero_span_pairs")))
+        F.coalesce(F.sum(F.greatest(F.col("__n") - 1, F.lit(0))), F.lit(0)).alias("surplus_rows"))
+    names = drug_names(drug_master).withColumn("__known", F.lit(True))
+    by_drug = (flow.cleaned.join(names, "drug_ndc", "left").groupBy("patient_id", "drug_name").agg(
+        F.min("fill_date").alias("__a"), F.max("fill_date").alias("__b"),
+        F.count_if(F.col("__known").isNull()).alias("__unmapped")).agg(
+        F.coalesce(F.sum("__unmapped"), F.lit(0)).alias("unmapped_claims"),
+        F.count_if(F.col("drug_name").isNotNull() & (F.col("__a") == F.col("__b"))).alias("zero_span_pairs")))
     # one row each
-    return flow.raw.agg(F.count(F.lit(1)).alias("raw_rows")).join(ids).join(unmapped).join(spans).select(
+    return by_id.join(by_drug).select(
         "raw_rows", "clean_rows", "duplicate_claim_ids", "surplus_rows", "unmapped_claims", "zero_span_pairs")
 
 

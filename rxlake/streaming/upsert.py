@@ -1,6 +1,7 @@
 """Merging arriving claim versions into a table of each claim's latest, or of all versions.
 
-Claims are spread over buckets by a hash of claim_id, each in a folder of its own.  A batch
+Claims are spread over buckets by a hash of claim_id, each in a folder of its own and of about the
+same size however large the table is, so a batch rewrites little beside its own claims.  A batch
 rewrites the buckets it touches and then publishes, in one step, the folder of every bucket
 together with the batches merged so far.  A stop at any point so leaves the table as it was
 before the batch, and a restart resumes after the last merged batch.
@@ -22,6 +23,10 @@ from rxlake.sources.incremental import in_range
 from rxlake.tables import Tables
 
 
+#: Claims of a bucket on average, when the table is begun.
+BUCKET_CLAIMS = 50_000
+
+
 def _bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64("claim_id"), F.lit(buckets)).cast("int")
 
@@ -73,12 +78,15 @@ def read_claims(spark: SparkSession, target: str) -> DataFrame | None:
 
 
 def upsert_in_batches(bronze: DataFrame, target: str, batch_count: int = 4,
-                      buckets: int = 32,
+                      buckets: int | None = None,
                       settle: Callable[[DataFrame], DataFrame] = latest_versions) -> DataFrame:
     """Merge ``bronze`` into ``target`` in record_id order, ``batch_count`` fixed-width
-    record_id ranges; rows lacking claim_date or quantity are ignored."""
+    record_id ranges; rows lacking claim_date or quantity are ignored.
+
+    ``buckets``: by default as many as ``bronze`` fills with ``BUCKET_CLAIMS`` each."""
     spark = bronze.sparkSession
-    bounds = bronze.agg(F.min("record_id").alias("lo"), F.max("record_id").alias("hi")).first()
+    bounds = bronze.agg(F.min("record_id").alias("lo"), F.max("record_id").alias("hi"), F.count("*").alias("rows")).first()
+    buckets = buckets or bounds["rows"] // BUCKET_CLAIMS + 1
     if bounds["lo"] is not None:
         width = max(1, math.ceil((bounds["hi"] - bounds["lo"] + 1) / batch_count))
         done = versions.current_state(spark, target)[1].get("merged", [])

@@ -36,7 +36,8 @@ def test_masters_are_broadcast_and_scans_pruned(spark, sf001):
 @pytest.mark.parametrize("job,table,most", [
     (therapy.rx_claims_fact, "rx_claims_raw", 1), (therapy.rx_patient_drug_summary, "rx_claims_raw", 1),
     (therapy.rx_kpi_weekly, "rx_claims_raw", 2), (therapy.rx_kpi_monthly_trends, "rx_claims_raw", 1),
-    (therapy.rx_kpi_monthly, "rx_claims_raw", 3), (sales.sales_business_view, "rx_sales_raw", 3),
+    (therapy.rx_kpi_monthly, "rx_claims_raw", 3), (therapy.rx_claims_quality_summary, "rx_claims_raw", 2),
+    (sales.sales_business_view, "rx_sales_raw", 3),
     (claims.claims_layer_reconciliation, "claims_bronze", 2)], ids=lambda x: getattr(x, "__name__", None))
 def test_main_table_is_read_few_times(spark, sf001, job, table, most):
     scans = [line for line in _plan(job(spark, sf001)).splitlines() if "FileScan" in line and table in line]
