@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rxlake.llm.byte_pairs import encode_documents
 from rxlake.llm.line_runs import without_repeated_lines
-from rxlake.llm.mixing import mix_sources
+from rxlake.llm.mixing import mix_order
 from rxlake.llm.ngram_join import near_duplicate_groups
 from rxlake.llm.storage import saved
 from rxlake.llm.toxicity import score_toxicity, train
@@ -38,14 +38,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Bring the sources to their target weights by leaving documents out or repeating them.
+    """Bring the sources to their target weights, in the order in which the mix takes them.
 
-    The mix takes words; here a document is repeated as often as comes nearest to that.
+    The mix takes words; here a use of a document counts if at least half of it is taken.
     """
-    taken = (mix_sources(docs).where("taken > 0")
-             .select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
-             .where("copies > 0"))
-    return (docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    uses = mix_order(docs).where("2 * words >= length").select("slot", "doc_id")
+    return (docs.join(uses, "doc_id").repartitionByRange("slot").sortWithinPartitions("slot")
             .select(*docs.columns))
 
 

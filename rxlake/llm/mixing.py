@@ -64,11 +64,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = WEIGHTS,
 
 
 def schedule(targets: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """The mix in order: ``slot, source, first_word, words``.
+    """The mix in order: ``slot, source, nth, block_words, first_word, words``.
 
     A slot takes ``words`` words of its source from ``first_word`` on, counted in the source's
     shuffled order and going on from its beginning at the end.  The words of a source's slots
-    add up to its target, rounded.  What the evenly spread slots leave of it, a few blocks at
+    add up to its target, rounded; ``nth`` numbers them from 0.  What the evenly spread slots leave of it, a few blocks at
     most, comes in one closing slot per source at the end of the mix.
     """
     every = Window.partitionBy()
@@ -91,10 +91,11 @@ def schedule(targets: DataFrame, slots: int = SLOTS) -> DataFrame:
     own = Window.partitionBy("source").orderBy("slot")
     left = F.round("target").cast("long") - F.col("begin")
     return (spread.union(spans.select(F.col("closing_slot").alias("slot"), *columns))
-            .withColumn("begin", (F.row_number().over(own) - 1) * F.col("block_words"))
+            .withColumn("nth", F.row_number().over(own) - 1).withColumn("begin", F.col("nth") * F.col("block_words"))
             .withColumn("words", F.when(F.col("slot") == F.col("closing_slot"), left)
                         .otherwise(F.least(F.col("block_words"), left)))
-            .where("words > 0").select("slot", "source", F.expr("begin % source_size").alias("first_word"), "words"))
+            .where("words > 0")
+            .select("slot", "source", "nth", "block_words", F.expr("begin % source_size").alias("first_word"), "words"))
 
 
 def _laid_out(docs: DataFrame) -> DataFrame:
@@ -112,28 +113,59 @@ def _laid_out(docs: DataFrame) -> DataFrame:
             .withColumn("start", F.col("cell_start") + F.col("inner")))
 
 
+def _scheduled(docs: DataFrame, weights: Sequence[int], max_passes: int, slots: int) -> tuple[DataFrame, DataFrame]:
+    """Documents laid out with what their source gives, and the slots of the mix."""
+    sized = saved(docs.select("doc_id", "source", word_count("text").alias("size")), "document-sizes")
+    targets = saved(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
+                                   weights, max_passes), "source-targets")
+    mix = saved(schedule(targets, slots), "mix-schedule")
+    drawn = mix.groupBy(F.col("source").alias("drawn")).agg(
+        F.sum("words").alias("words"), F.max("nth").alias("last"), F.max("block_words").alias("block_words"))
+    # one row per source, saved so that Spark knows how small it is
+    sources = saved(targets.join(drawn, F.col("source").eqNullSafe(F.col("drawn")), "left").select(
+        F.col("source").alias("named"), "source_size", "target", "last", "block_words",
+        F.coalesce("words", F.lit(0)).alias("words")), "source-words")
+    return _laid_out(sized).join(sources, F.col("source").eqNullSafe(F.col("named"))), mix
+
+
+def mix_order(docs: DataFrame, weights: Sequence[int] = WEIGHTS, max_passes: int = MAX_PASSES,
+              slots: int = SLOTS) -> DataFrame:
+    """The mix itself: ``slot, doc_id, copy, words, length`` for each time a document is taken.
+
+    In the order of ``slot`` all sources run evenly side by side.  ``slot`` is where the document
+    begins, ``copy`` counts its earlier uses, and ``words`` is its whole ``length`` but in a source's last
+    pass, which may end within a document.
+    """
+    laid, mix = _scheduled(docs, weights, max_passes, slots)
+    begin = F.col("start") + F.col("copy") * F.col("source_size")
+    uses = (laid.where("size > 0").withColumn("copy", F.explode(F.expr(f"sequence(0, {max_passes - 1})")))
+            .withColumn("taken", F.least(F.col("size"), F.col("words") - begin)).where("taken > 0")
+            .withColumn("block", F.least(F.floor(begin / F.col("block_words")), F.col("last"))))
+    blocks = mix.select("slot", F.col("source").alias("of_source"), "nth")
+    return (uses.join(blocks, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("block") == F.col("nth")))
+            .select("slot", "doc_id", "copy", F.col("taken").cast("long").alias("words"), F.col("size").alias("length")))
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, max_passes: int = MAX_PASSES,
                 slots: int = SLOTS) -> DataFrame:
     """How many words the mix takes of each row of ``docs(doc_id, source, text)``.
 
-    Returns ``doc_id, size, source_size, target, taken``.  ``taken`` counts repeats and is at
-    most ``max_passes`` times ``size``; it does not depend on how the rows are partitioned.
-    Null and empty texts have size 0; a null source is a source of its own.  Where doc_ids
-    repeat, their order within the source is arbitrary.
+    Returns ``doc_id, size, source_size, target, taken, first_slot``: the place in the mix where the
+    document first begins, null if it is left out.  ``taken`` counts repeats and is at most
+    ``max_passes`` times ``size``; it does not depend on how the rows are partitioned.  Null and empty
+    texts have size 0; a null source is a source of its own.  Where doc_ids repeat, their order within
+    the source is arbitrary.
     """
-    sized = saved(docs.select("doc_id", "source", word_count("text").alias("size")), "document-sizes")
-    targets = saved(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
-                                   weights, max_passes), "source-targets")
-    # words are taken in order, so their number says it all: whole passes, then the first words
-    drawn = schedule(targets, slots).groupBy(F.col("source").alias("drawn")).agg(F.sum("words").alias("words"))
-    sources = (targets.join(drawn, F.col("source").eqNullSafe(F.col("drawn")), "left")
-               .select(F.col("source").alias("named"), "source_size", "target",
-                       F.coalesce(F.expr("words div source_size"), F.lit(0)).alias("passes"),
-                       F.coalesce(F.expr("words % source_size"), F.lit(0)).alias("rest")))
-    begun = F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - F.col("start")))
-    return (_laid_out(sized).join(sources, F.col("source").eqNullSafe(F.col("named")))
-            .select("doc_id", "size", "source_size", "target",
-                    (F.col("passes") * F.col("size") + begun).cast("long").alias("taken")))
+    laid, mix = _scheduled(docs, weights, max_passes, slots)
+    # a source's slots follow one another through its words: whole passes, then the first words
+    passes, rest = F.expr("words div greatest(source_size, 1)"), F.expr("words % greatest(source_size, 1)")
+    begun = F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("start")))
+    taken = F.coalesce(passes * F.col("size") + begun, F.lit(0)).cast("long")
+    block = F.when(F.col("taken") > 0, F.least(F.floor(F.col("start") / F.col("block_words")), F.col("last")))
+    blocks = mix.select(F.col("slot").alias("first_slot"), F.col("source").alias("of_source"), "nth")
+    return (laid.withColumn("taken", taken).withColumn("block", block)
+            .join(blocks, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("block") == F.col("nth")), "left")
+            .select("doc_id", "size", "source_size", "target", "taken", "first_slot"))
 
 
 def mixed_documents(spark, folder: str) -> DataFrame:

@@ -262,6 +262,27 @@ def test_mix_reaches_its_targets(spark):
         assert all(abs(coarse[s] - target[s]) <= 1 for s in order)
 
 
+def test_every_stretch_of_the_mix_holds_the_sources_near_their_weights(spark):
+    rows = [(i, "abc"[i % 3] if i % 5 else "d", _text(20 + i % 30)) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    source = {i: s for i, s, _ in rows}
+    totals = {r.doc_id: r for r in mixing.mix_sources(docs, slots=4000).collect()}
+    uses = sorted(mixing.mix_order(docs, slots=4000).collect(), key=lambda r: (r.slot, r.doc_id))
+    taken, first = {}, {}
+    for r in uses:
+        taken[r.doc_id] = taken.get(r.doc_id, 0) + r.words
+        first.setdefault(r.doc_id, r.slot)
+    assert taken == {i: r.taken for i, r in totals.items() if r.taken}
+    assert first == {i: r.first_slot for i, r in totals.items() if r.taken}
+    target = {source[i]: r.target for i, r in totals.items()}
+    share = {s: words / sum(target.values()) for s, words in target.items()}
+    for low in range(0, len(uses) - 400, 400):
+        words = dict.fromkeys(share, 0)
+        for r in uses[low:low + 400]:
+            words[source[r.doc_id]] += r.words
+        assert all(abs(words[s] / sum(words.values()) - share[s]) < 0.03 for s in share)
+
+
 def test_license_sentences_must_follow_in_order(spark):
     bsd = licenses.RULES[next(i for i, r in enumerate(licenses.RULES) if r[0] == "BSD-2-Clause")][1]
     rows = [(1, "Text.\n" + ".\n".join(bsd) + "."), (2, f"{bsd[1]}. {bsd[0]}."), (3, bsd[0].upper().replace(" ", "\n") + ". " + bsd[1]),
