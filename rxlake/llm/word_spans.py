@@ -61,10 +61,10 @@ def _stretches(words: WordChunk, width: int) -> tuple[np.ndarray, np.ndarray, np
 
 
 def _marks(texts: pa.Array, some: np.ndarray) -> np.ndarray:
-    """A 31-bit checksum of ``some`` of the texts, by which texts under one doc_id are told apart."""
+    """A 31-bit checksum, never 0, of ``some`` of the texts, by which texts under one doc_id are told apart."""
     out = np.zeros(len(texts), dtype=np.int64)
     for at in some.tolist():
-        out[at] = zlib.crc32(texts[at].as_buffer()) >> 1
+        out[at] = zlib.crc32(texts[at].as_buffer()) >> 1 | 1
     return out
 
 
@@ -106,14 +106,16 @@ def _paths(docs: DataFrame, width: int) -> DataFrame:
                 # windows of a text are numbered by their first word
                 shift = np.cumsum(np.maximum(np.diff(words.first) - width + 1, 0))
                 start = first[keep] - np.concatenate([[0], shift])[text[keep]]
-                place = (_marks(part, np.unique(text[keep]))[text[keep]] << 32) + start
+                # only where a doc_id has several texts: zeros take no room in the shuffle
+                several = np.flatnonzero(batch.column(3).slice(row, len(part)).to_numpy(zero_copy_only=False))
+                place = (_marks(part, several)[text[keep]] << 32) + start
                 yield pa.RecordBatch.from_pydict({
                     "anchor": anchor[keep], "doc_id": batch.column(0).take(pa.array(text[keep] + row)),
                     "place": place,
                     "windows": pa.ListArray.from_arrays(
                         pa.array(np.concatenate([[0], np.cumsum(count)]).astype(np.int32)), pa.array(windows[inside]))})
 
-    return docs.select("doc_id", "text", "anchors").mapInArrow(
+    return docs.select("doc_id", "text", "anchors", "several").mapInArrow(
         follow, "anchor long, doc_id long, place long, windows array<long>")
 
 
@@ -121,13 +123,15 @@ def repeated_spans(docs: DataFrame, width: int = PASSAGE_WORDS) -> DataFrame:
     """Where documents repeat an earlier one: ``doc_id, place, length``, in windows.
 
     The lower half of ``place`` is a word's number, the upper half tells texts under one doc_id
-    apart.  The windows that begin at this word and the ``length - 1`` after it each also occur in
+    apart, where there are several.  The windows that begin at this word and the ``length - 1`` after it each also occur in
     a document with a smaller doc_id.
     """
     held = Window.partitionBy("anchor")
     shared = (_anchors(docs, width)
               .withColumn("low", F.min("doc_id").over(held)).withColumn("high", F.max("doc_id").over(held))
               .where("low < high").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")))
+    texts = docs.groupBy(F.col("doc_id").alias("of")).agg((F.count("*") > 1).alias("several"))
+    shared = shared.join(texts, F.col("doc_id") == F.col("of")).drop("of")
     # dealt out first, so that the hashes of whole paths are not written for the shuffle
     paths = (_paths(packed(docs).join(shared, "doc_id"), width).repartition("anchor")
              .withColumn("path", F.xxhash64("windows"))
@@ -151,7 +155,8 @@ def _kept_words(docs: DataFrame, width: int, digest: bool) -> DataFrame:
                 owner = np.repeat(np.arange(len(part)),
                                   pc.fill_null(pc.list_value_length(spans), 0).to_numpy())
                 place, length = flat.field("place").to_numpy(), flat.field("length").to_numpy()
-                own = place >> 32 == _marks(part, np.unique(owner))[owner]
+                mark = place >> 32
+                own = (mark == 0) | (mark == _marks(part, np.unique(owner[mark > 0]))[owner])
                 start, length = words.first[owner[own]] + (place[own] & 0xFFFFFFFF), length[own]
                 covered = np.zeros(len(words.start) + 1, dtype=np.int64)
                 np.add.at(covered, start, 1)
