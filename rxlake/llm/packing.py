@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 def packed(docs: DataFrame) -> DataFrame:
     """``docs(doc_id, text)`` with each text as compressed bytes; null stays null."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        press = zstandard.ZstdCompressor(level=3).compress
+        press = zstandard.ZstdCompressor(level=6).compress
         for batch in batches:
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "text": pa.array(
                 [press(t.as_buffer()) if t.is_valid else None for t in batch.column(1).cast(pa.large_binary())],
