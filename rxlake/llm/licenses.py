@@ -25,6 +25,16 @@ def _or_later(name: str, title: str, version: str) -> list[tuple[str, tuple[str,
     )) for mark in ",;"]
 
 
+def _one_version(name: str, title: str, version: str) -> list[tuple[str, tuple[str, ...]]]:
+    """Notices of a GNU licence that leave no later version open."""
+    terms = f"This program is free software; you can redistribute it and/or modify it under the terms of the GNU {title}"
+    return [(f"{name}-only", (f"{terms}{wording}",)) for wording in (
+        f" version {version} as published by the Free Software Foundation",
+        f", version {version}, as published by the Free Software Foundation",
+        f" as published by the Free Software Foundation; version {version} of the License",
+        f" as published by the Free Software Foundation, version {version} of the License")]
+
+
 _BSD = (
     "Redistributions of source code must retain the above copyright notice, this list of conditions "
     "and the following disclaimer",
@@ -32,6 +42,15 @@ _BSD = (
     "and the following disclaimer in the documentation and/or other materials provided with the distribution",
 )
 
+#: Identifiers that may follow an SPDX tag.  GNU ones without a suffix leave open whether later
+#: versions apply.
+_TAGGED = (
+    "0BSD", "AGPL-3.0", "AGPL-3.0-only", "AGPL-3.0-or-later", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0",
+    "CC-BY-4.0", "CC-BY-SA-4.0", "CC0-1.0", "EPL-1.0", "EPL-2.0", "GPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later",
+    "GPL-3.0", "GPL-3.0-only", "GPL-3.0-or-later", "ISC", "LGPL-2.1", "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0",
+    "LGPL-3.0-only", "LGPL-3.0-or-later", "MIT", "MPL-2.0", "Unlicense", "Zlib",
+)
+
 #: Rules: licence name and the sentences of a notice, in order.  A licence may have several.
 RULES: Sequence[tuple[str, tuple[str, ...]]] = (
     ("Apache-2.0", ("Licensed under the Apache License, Version 2.0",)),
@@ -59,6 +78,9 @@ RULES: Sequence[tuple[str, tuple[str, ...]]] = (
     *_or_later("LGPL-2.1", "Lesser General Public License", "2.1"),
     *_or_later("LGPL-2.0", "Library General Public License", "2"),
     *_or_later("AGPL-3.0", "Affero General Public License", "3"),
+    *_one_version("GPL-2.0", "General Public License", "2"),
+    *_one_version("GPL-3.0", "General Public License", "3"),
+    *_one_version("LGPL-2.1", "Lesser General Public License", "2.1"),
     ("BSD-2-Clause", _BSD),
     ("BSD-3-Clause", (
         *_BSD,
@@ -84,18 +106,38 @@ RULES: Sequence[tuple[str, tuple[str, ...]]] = (
     ("CC-BY-NC-4.0", ("Licensed under CC BY-NC 4.0",)),
     ("CC-BY-4.0", ("This work is licensed under a Creative Commons Attribution 4.0 International License",)),
     ("CC0-1.0", ("This work is dedicated to the public domain under CC0 1.0",)),
-    ("MPL-2.0", (
+    *(("MPL-2.0", (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
         "If a copy of the MPL was not distributed with this file, You can obtain one at "
-        "http://mozilla.org/MPL/2.0/",
+        f"{scheme}://mozilla.org/MPL/2.0/",
+    )) for scheme in ("http", "https")),
+    *((f"EPL-{number}", (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+        f"License {version} which {place}",
+    )) for number, version, place in (
+        ("2.0", "2.0", "is available at https://www.eclipse.org/legal/epl-2.0/"),
+        ("2.0", "v2.0", "accompanies this distribution, and is available at https://www.eclipse.org/legal/epl-v20.html"),
+        ("1.0", "v1.0", "accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html"))),
+    ("Unlicense", (
+        "This is free and unencumbered software released into the public domain",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source "
+        "code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means",
+    )),
+    ("Zlib", (
+        "This software is provided 'as-is', without any express or implied warranty",
+        "In no event will the authors be held liable for any damages arising from the use of this software",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+        "and to alter it and redistribute it freely, subject to the following restrictions",
     )),
+    ("BSL-1.0", ("Distributed under the Boost Software License, Version 1.0",)),
+    *((name, (f"SPDX-License-Identifier: {name}",)) for name in _TAGGED),
     ("all-rights-reserved", ("All rights reserved",)),
 )
 
 #: A sentence ends at ``. ! ? ; :`` before white space, or at a line without letters and digits,
 #: such as a blank one or the empty line of a comment; other line breaks are only wrapping.
-#: The dot of a company's ``Inc.`` in the middle of a clause ends nothing.
-_SENTENCE_END = r"[.!?;:]+(?=\s|$)(?![^\p{L}\p{N}]+nor\s)\s*|\n[^\p{L}\p{N}\n]*\n[^\p{L}\p{N}]*"
+#: The dot of a company's ``Inc.`` in the middle of a clause ends nothing.  An SPDX tag ends with its line.
+_SENTENCE_END = r"(?<=SPDX-License-Identifier: [^\n]{1,99})\n|[.!?;:]+(?=\s|$)(?![^\p{L}\p{N}]+nor\s)\s*|\n[^\p{L}\p{N}\n]*\n[^\p{L}\p{N}]*"
 #: A piece with fewer than two letters only numbers a clause, as in ``2.`` or ``b.``
 _WORDING = r"\p{L}\P{L}*\p{L}"
 #: What normalising takes for one blank: a clause's number in brackets, and all that is not a

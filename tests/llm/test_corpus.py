@@ -293,6 +293,14 @@ def test_license_sentences_must_follow_in_order(spark):
     assert got == {(1, "BSD-2-Clause"), (3, "BSD-2-Clause"), (4, "MIT"), (5, "MIT"), (5, "all-rights-reserved")}
 
 
+def test_license_notices_of_an_empty_table_and_a_long_text(spark):
+    schema = "doc_id long, text string, license string"
+    assert licenses.license_notices(spark.createDataFrame([], schema)).collect() == []
+    long = "Some words without a notice. " * 100_000
+    got = licenses.license_notices(spark.createDataFrame([(1, long + "Released under the MIT License.", "clash")], schema))
+    assert [(r.doc_id, r.license, r.first_sentence) for r in got.collect()] == [(1, "MIT", 100_000)]
+
+
 def test_standard_notices_as_files_carry_them(spark):
     apache = """Copyright 2020 Someone
 
@@ -326,7 +334,33 @@ copyright notice and this permission notice appear in all copies."""
         "BSD-3-Clause": [head + "\n\n".join(f"{i}. {c}" for i, c in enumerate(clauses, 1)),
                          head + "\n".join(f" * {c}" for c in clauses)],
         "LGPL-2.1-or-later": [gnu.format("Lesser", ";", "2.1")], "AGPL-3.0-or-later": [gnu.format("Affero", ",", "3")],
-        "ISC": [isc]}
+        "ISC": [isc],
+        "MIT": ["#!/bin/sh\n# SPDX-License-Identifier: MIT\n# Copyright 2020 Someone\n", "/* SPDX-License-Identifier: MIT */"],
+        "GPL-2.0-only": ["import os\n// SPDX-License-Identifier: GPL-2.0-only\nint main",
+                         gnu.split("GNU")[0] + "GNU General Public License version 2 as\npublished by the Free Software Foundation."],
+        "MPL-2.0": ["""/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""],
+        "EPL-2.0": ["""/*
+ * This program and the accompanying materials are made available under the
+ * terms of the Eclipse Public License 2.0 which is available at
+ * https://www.eclipse.org/legal/epl-2.0/
+ *
+ * Contributors: Someone"""],
+        "Unlicense": ["""This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or
+distribute this software, either in source code form or as a compiled
+binary, for any purpose, commercial or non-commercial, and by any
+means."""],
+        "Zlib": ["""This software is provided 'as-is', without any express or implied
+warranty. In no event will the authors be held liable for any damages
+arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it
+freely, subject to the following restrictions:"""],
+        "BSL-1.0": ["// Distributed under the Boost Software License, Version 1.0.\n//    (See accompanying file LICENSE_1_0.txt)"]}
     rows = [(name, text) for name, some in texts.items() for text in some]
     rows += [(name, "/*\n" + "\n".join(f" * {line}".rstrip() for line in text.split("\n")) + "\n */") for name, text in rows]
     got = licenses.license_notices(spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string"))
