@@ -5,12 +5,15 @@ import pytest
 from rxlake.plans import claims, sales, therapy, workforce
 from tests.test_reference_sql import CASES
 
+JOBS = [*(job for job, _ in CASES), workforce.hr_nth_highest, workforce.hr_currently_inside, workforce.hr_visit_hours,
+        workforce.hr_total_hours]
+
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [f for f, _ in CASES], ids=[f.__name__ for f, _ in CASES])
+@pytest.mark.parametrize("job", JOBS, ids=[f.__name__ for f in JOBS])
 def test_no_python_evaluation(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
