@@ -473,7 +473,8 @@ def rx_kpi_weekly(spark, folder):
 def rx_therapy_run(spark: SparkSession, folder: str, root: str | None = None, load_id: int = 1) -> DataFrame:
     """Run the layered therapy flow, saving every layer, and return the weekly KPI table.
 
-    Later layers read the saved mapping instead of cleaning and naming the claims again.
+    Later layers read the saved mapping instead of cleaning and naming the claims again.  It is
+    stored by patient, so the layers per patient need no shuffle.
     """
     t = Tables(spark, folder)
     store = LayerStore(spark, root, "therapy-run")
@@ -483,7 +484,14 @@ def rx_therapy_run(spark: SparkSession, folder: str, root: str | None = None, lo
     flow = TherapyFlow(landed, t.drug_master)
     cleaned = store.save(flow.cleaned, "staging", "rx_clean_claims")
     store.save(repeated_claims(cleaned), "quality", "rx_qc_duplicate_claims")
-    flow.mapped = store.save(map_drugs(cleaned, t.drug_master), "staging", "rx_drug_mapping")
+    flow.mapped = store.save_by(map_drugs(cleaned, t.drug_master), "staging", "rx_drug_mapping", "patient_id")
+    try:
+        return _save_facts_and_reports(flow, t, store)
+    finally:
+        store.forget_buckets()
+
+
+def _save_facts_and_reports(flow: TherapyFlow, t: Tables, store: LayerStore) -> DataFrame:
     store.save(flow.fact.select(*FACT_COLUMNS), "fact", "rx_claims_fact")
     store.save(patient_summary(flow.mapped), "fact", "rx_patient_fact")
     store.save(rolling_monthly_counts(flow.mapped, 3), "intermediate", "rx_rolling_r3m")

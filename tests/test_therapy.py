@@ -143,3 +143,22 @@ def test_monthly_and_weekly_measures_of_a_few_claims(spark):
     counts = target(t.rolling_monthly_counts(flow.mapped, 3), "month_start")
     assert {m: (r.claims_r3m, r.rolling_r3m_avg) for (m,), r in counts.items()} == {
         D(2024, 1, 1): (2, 2), D(2024, 2, 1): (1, 1.5), D(2024, 4, 1): (1, 4 / 3), D(2025, 1, 1): (1, 1)}
+
+
+def test_patient_layers_need_no_shuffle_after_the_mapping_is_saved(spark, sf001, tmp_path):
+    store = LayerStore(spark, str(tmp_path))
+    flow = t.TherapyFlow.from_folder(spark, sf001)
+    rows = sorted(map(str, flow.mapped.collect()))
+    flow.mapped = store.save_by(flow.mapped, "staging", "mapped", "patient_id")
+    usual_limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        for layer in (flow.fact, t.patient_summary(flow.mapped), t.patient_drug_stats(flow.mapped),
+                      t.switch_flags(flow.mapped)):
+            assert "Exchange" not in layer._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual_limit)
+    assert sorted(map(str, flow.mapped.collect())) == rows
+    store.forget_buckets()
+    assert sorted(map(str, store.read("staging", "mapped").collect())) == rows
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("mapped_")]
