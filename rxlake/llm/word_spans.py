@@ -119,12 +119,12 @@ def _paths(docs: DataFrame, width: int) -> DataFrame:
         follow, "anchor long, doc_id long, place long, windows array<long>")
 
 
-def repeated_spans(docs: DataFrame, width: int = PASSAGE_WORDS) -> DataFrame:
+def repeated_spans(docs: DataFrame, texts_by_id: DataFrame, width: int = PASSAGE_WORDS) -> DataFrame:
     """Where documents repeat an earlier one: ``doc_id, place, length``, in windows.
 
     The lower half of ``place`` is a word's number, the upper half tells texts under one doc_id
     apart, where there are several.  The windows that begin at this word and the ``length - 1`` after it each also occur in
-    a document with a smaller doc_id.
+    a document with a smaller doc_id.  ``texts_by_id`` are the packed ``docs`` that have a doc_id.
     """
     held = Window.partitionBy("anchor")
     shared = (_anchors(docs, width)
@@ -133,7 +133,7 @@ def repeated_spans(docs: DataFrame, width: int = PASSAGE_WORDS) -> DataFrame:
     texts = docs.groupBy(F.col("doc_id").alias("of")).agg((F.count("*") > 1).alias("several"))
     shared = shared.join(texts, F.col("doc_id") == F.col("of")).drop("of")
     # dealt out first, so that the hashes of whole paths are not written for the shuffle
-    paths = (_paths(packed(docs).join(shared, "doc_id"), width).repartition("anchor")
+    paths = (_paths(texts_by_id.join(shared, "doc_id"), width).repartition("anchor")
              .withColumn("path", F.xxhash64("windows"))
              .withColumn("branches", F.min("path").over(held) != F.max("path").over(held)))
     whole = F.array(F.struct("place", F.col("path").alias("key"), F.size("windows").alias("length")))
@@ -187,9 +187,13 @@ def without_repeated_passages(docs: DataFrame, width: int = PASSAGE_WORDS, diges
     same doc_id do not count as repeating each other, whether their texts are equal or not.
     """
     docs = docs.select("doc_id", "text")
-    spans = (repeated_spans(docs, width).groupBy("doc_id")
+    # both joins by doc_id read the same shuffled texts; those without an id need no join
+    has_id = F.col("doc_id").isNotNull()
+    texts = packed(docs).where(has_id)
+    spans = (repeated_spans(docs, texts, width).groupBy("doc_id")
              .agg(F.collect_list(F.struct("place", "length")).alias("spans")))
-    return _kept_words(packed(docs).join(spans, "doc_id", "left"), width, digest)
+    cut = texts.join(spans, "doc_id", "left")
+    return _kept_words(cut.unionByName(packed(docs.where(~has_id)), allowMissingColumns=True), width, digest)
 
 
 def documents_without_repeats(spark, folder: str) -> DataFrame:
