@@ -13,13 +13,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rxlake.llm import licenses, mixing, web_archives, word_spans
+from rxlake.llm import embedding_groups, licenses, mixing, web_archives, word_spans
 from rxlake.llm.byte_pairs import (VOCABULARY_FILE, Vocabulary, decode_documents, encode_documents, token_digests,
                                    word_pieces)
 from rxlake.llm.components import components
 from rxlake.llm.embedding_groups import near_duplicate_vectors
 from rxlake.llm.line_runs import without_repeated_lines
 from rxlake.llm.ngram_join import near_duplicate_groups
+from rxlake.llm.storage import saved
 from rxlake.llm.toxicity import fit
 from rxlake.llm.vector_search import top_products
 from rxlake.llm.words import WordChunk, sequence_hashes
@@ -417,6 +418,31 @@ def test_vector_groups_equal_all_pairs(spark):
     assert all(got[i] == (0, i, True) for i in range(900, 905))
 
 
+def test_vectors_in_many_tiles_meet_without_being_copied(spark, monkeypatch):
+    generator = np.random.default_rng(4)
+    centres = generator.normal(size=(60, 8))
+    vectors = np.concatenate([centres + generator.normal(scale=s, size=centres.shape) for s in (0, .1, .2, .3, .4)])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    label = np.arange(len(unit))
+    for _ in range(len(unit)):
+        label = np.array([label[row].min() for row in near])
+    plans = {}
+
+    def planned(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return saved(df, name)
+
+    monkeypatch.setattr(embedding_groups, "saved", planned)
+    monkeypatch.setattr(embedding_groups, "HELD_LINKS", 50)
+    got = near_duplicate_vectors(spark.createDataFrame(
+        [(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>"), tile_rows=16).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {
+        i: (int(near[i].sum()) - 1, int(label[i])) for i in range(len(unit))}
+    # tiles are read again for each comparison, so the disk holds no copies of them
+    assert "Exchange" not in plans["vector-links"]
+
+
 def test_pipeline_keeps_columns_and_drops_copies(spark, docs):
     import corpus_pipeline as pipeline
 
