@@ -136,8 +136,9 @@ RULES: Sequence[tuple[str, tuple[str, ...]]] = (
 
 #: A sentence ends at ``. ! ? ; :`` before white space, or at a line without letters and digits,
 #: such as a blank one or the empty line of a comment; other line breaks are only wrapping.
-#: The dot of a company's ``Inc.`` in the middle of a clause ends nothing.  An SPDX tag ends with its line.
-_SENTENCE_END = r"(?<=SPDX-License-Identifier: [^\n]{1,99})\n|[.!?;:]+(?=\s|$)(?![^\p{L}\p{N}]+nor\s)\s*|\n[^\p{L}\p{N}\n]*\n[^\p{L}\p{N}]*"
+#: The dot of a company's ``Inc.`` in the middle of a clause ends nothing.  An SPDX tag ends with its line;
+#: looking back for the tag is slow, so the pattern does it at line breaks only.
+_SENTENCE_END = r"\n(?<=SPDX-License-Identifier: [^\n]{1,99}\n)|[.!?;:]+(?=\s|$)(?![^\p{L}\p{N}]+nor\s)\s*|\n[^\p{L}\p{N}\n]*\n[^\p{L}\p{N}]*"
 #: A piece with fewer than two letters only numbers a clause, as in ``2.`` or ``b.``
 _WORDING = r"\p{L}\P{L}*\p{L}"
 #: What normalising takes for one blank: a clause's number in brackets, and all that is not a
