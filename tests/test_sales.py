@@ -97,6 +97,15 @@ def test_business_view_one_row_per_provider_month(spark):
     assert ranks == {("N1", 1), ("N2", 2)}
 
 
+def test_business_view_of_one_drug_and_region_is_dealt_over_tasks(spark):
+    rows = [("p", "A", M(1), M(1), M(0), M(5), D(2024, m, 1), f"N{n}", "R")
+            for n in range(400) for m in (1, 2, 3)]
+    cleaned = s.clean(_raw(spark, rows))
+    view = s.business_view(s.rolling_metrics(s.monthly_fact(cleaned)), s.provider_fact(cleaned))
+    sizes = [r["count"] for r in view.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1200 and max(sizes) < 400
+
+
 def test_layered_run_saves_what_the_single_jobs_return(spark, sf001, tmp_path):
     assert_same(s.sales_analytics_run(spark, sf001, str(tmp_path)), sf001, s.SALES_KPI_SQL, tol=1e-7)
     store = LayerStore(spark, str(tmp_path))
